@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT_THRESHOLDS, Thresholds
-from orderlens.operators.kpis import KPI_COLUMNS
+from orderlens.operators.kpis import CATEGORY_KPIS_SQL, KPI_COLUMNS
 
 # Largest threshold table joined by broadcast; larger tables use a shuffled join.
 MAX_BROADCAST_THRESHOLD_SETS = 100_000
@@ -90,3 +90,31 @@ def threshold_sweep(kpis: DataFrame, threshold_sets: DataFrame,
                         "revenue_loss")
             .join(sets, cond, "inner")
             .select("set_id", "category", "revenue_loss"))
+
+
+# Reference SQL (DuckDB) for tests, over views ``order_lines`` and
+# ``threshold_sets``, with the default thresholds (15, 5, 2, 5000).
+_KPIS = CATEGORY_KPIS_SQL.replace("ORDER BY category", "")
+
+BOTTLENECKS_SQL = f"""SELECT * FROM ({_KPIS}) k
+WHERE coalesce(late_delivery_rate > 15, false) OR coalesce(cancellation_rate > 5, false)
+   OR coalesce(fraud_rate > 2, false) OR coalesce(revenue_loss > 5000, false)"""
+
+BOTTLENECK_REASONS_SQL = f"""WITH k AS ({_KPIS}), f AS (
+  SELECT category, coalesce(late_delivery_rate > 15, false) AS late_flag,
+         coalesce(cancellation_rate > 5, false) AS cancel_flag,
+         coalesce(fraud_rate > 2, false) AS fraud_flag,
+         coalesce(revenue_loss > 5000, false) AS loss_flag FROM k)
+SELECT *, late_flag OR cancel_flag OR fraud_flag OR loss_flag AS flagged FROM f"""
+
+HAS_BOTTLENECKS_SQL = f"""SELECT count(*) > 0 AS has_bottlenecks, count(*)::BIGINT AS flagged_count
+FROM ({BOTTLENECKS_SQL}) b"""
+
+RANK_BY_LOSS_SQL = f"""SELECT category, revenue_loss,
+  row_number() OVER (ORDER BY revenue_loss DESC, category)::INTEGER AS loss_rank
+FROM ({BOTTLENECKS_SQL}) b ORDER BY loss_rank"""
+
+THRESHOLD_SWEEP_SQL = f"""SELECT s.set_id, k.category, k.revenue_loss
+FROM ({_KPIS}) k JOIN threshold_sets s
+  ON coalesce(k.late_delivery_rate > s.late_pct, false) OR coalesce(k.cancellation_rate > s.cancel_pct, false)
+  OR coalesce(k.fraud_rate > s.fraud_pct, false) OR coalesce(k.revenue_loss > s.revenue_loss, false)"""

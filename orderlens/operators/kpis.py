@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import CANCELED, SUSPECTED_FRAUD
 from orderlens.functions.columns import is_status, line_revenue_loss, order_month
+from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 KPI_COLUMNS = (
     "category", "total_orders", "late_delivery_rate", "avg_lead_time", "avg_order_value",
@@ -162,3 +163,69 @@ def line_revenue_loss_by_line(lines: DataFrame) -> DataFrame:
     """Revenue lost to late delivery on each distinct line."""
     return (lines.groupBy("line_id")
             .agg(F.any_value(line_revenue_loss()).alias("revenue_loss")))
+
+
+# Reference SQL (DuckDB) for tests, over a view named ``order_lines``.
+
+_KPI_SELECT = """
+  count(DISTINCT order_id)::BIGINT AS total_orders,
+  avg(late_risk) * 100 AS late_delivery_rate,
+  avg(scheduled_days) AS avg_lead_time,
+  avg(sales) AS avg_order_value,
+  count(CASE WHEN order_status = 'CANCELED' THEN 1 END) * 100.0 / count(*) AS cancellation_rate,
+  count(CASE WHEN order_status = 'SUSPECTED_FRAUD' THEN 1 END) * 100.0 / count(*) AS fraud_rate,
+  coalesce(sum(late_risk * sales), 0.0) AS revenue_loss"""
+
+CATEGORY_KPIS_SQL = f"""WITH {_LINES}
+SELECT category, {_KPI_SELECT}
+FROM lines WHERE category IS NOT NULL GROUP BY category ORDER BY category"""
+
+TOTAL_ORDERS_SQL = f"""WITH {_LINES}
+SELECT category, count(DISTINCT order_id)::BIGINT AS total_orders
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+LATE_DELIVERY_RATE_SQL = f"""WITH {_LINES}
+SELECT category, avg(late_risk) * 100 AS late_delivery_rate
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+AVG_LEAD_TIME_SQL = f"""WITH {_LINES}
+SELECT category, avg(scheduled_days) AS avg_lead_time
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+AVG_ORDER_VALUE_SQL = f"""WITH {_LINES}
+SELECT category, avg(sales) AS avg_order_value
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+CANCELLATION_RATE_SQL = f"""WITH {_LINES}
+SELECT category, count(CASE WHEN order_status = 'CANCELED' THEN 1 END) * 100.0 / count(*) AS cancellation_rate
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+FRAUD_RATE_SQL = f"""WITH {_LINES}
+SELECT category, count(CASE WHEN order_status = 'SUSPECTED_FRAUD' THEN 1 END) * 100.0 / count(*) AS fraud_rate
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+REVENUE_LOSS_SQL = f"""WITH {_LINES}
+SELECT category, coalesce(sum(late_risk * sales), 0.0) AS revenue_loss
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+STATUS_RATE_SQL = f"""WITH {_LINES}
+SELECT category, count(CASE WHEN order_status = 'CANCELED' THEN 1 END) * 1.0 / count(*) AS status_rate
+FROM lines WHERE category IS NOT NULL GROUP BY category"""
+
+CATEGORY_MONTHLY_KPIS_SQL = f"""WITH {_LINES}
+SELECT category, strftime(order_ts, '%Y-%m') AS month, {_KPI_SELECT}
+FROM lines WHERE category IS NOT NULL AND order_ts IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_STATUS_COUNTS_SQL = f"""WITH {_LINES}, c AS (
+  SELECT category, order_status, count(*)::BIGINT AS line_count FROM lines
+  WHERE category IS NOT NULL AND order_status IS NOT NULL GROUP BY 1, 2)
+SELECT category, order_status, line_count,
+       line_count * 100.0 / sum(line_count) OVER (PARTITION BY category) AS share_pct FROM c"""
+
+DISTINCT_CATEGORIES_SQL = f"""WITH {_LINES} SELECT DISTINCT category FROM lines"""
+
+LINE_REVENUE_LOSS_SQL = f"""WITH {_LINES}
+SELECT DISTINCT ON (line_id) line_id, late_risk * sales AS revenue_loss FROM lines"""
+
+ORDER_MONTH_SQL = f"""WITH {_LINES}
+SELECT DISTINCT ON (line_id) line_id, strftime(order_ts, '%Y-%m') AS order_month FROM lines"""

@@ -35,6 +35,7 @@ from orderlens.functions.columns import (
     unit_draw,
 )
 from orderlens.operators.sequencing import ID_COLUMNS, line_copies, seeded_order, trailing_mean
+from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 STEP_SCHEMA = (
     "run_id bigint, step bigint, category string, epsilon double, explored boolean, "
@@ -280,3 +281,31 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
         finals = final_values(steps)
     table = _fill_grid(grid.select("run_id", "category", *Q_COLUMNS), finals, ["run_id", "category"])
     return with_best_action(table)
+
+
+# Reference SQL (DuckDB) for tests, over views ``order_lines`` and ``policy_runs``.
+POLICY_GRID_SQL = f"""WITH {_LINES}
+SELECT DISTINCT category, 0.0::DOUBLE AS q_keep, 0.0::DOUBLE AS q_upgrade, 0.0::DOUBLE AS q_flag
+FROM lines"""
+
+SCORE_REWARDS_SQL = f"""WITH {_LINES}, r AS (
+  SELECT DISTINCT ON (line_id) line_id,
+    CASE WHEN delivery_status = 'Late delivery' THEN -20
+         WHEN delivery_status IN ('Advance shipping', 'Shipping on time') THEN 10 ELSE 0 END AS d,
+    coalesce(order_status = 'SUSPECTED_FRAUD', false) AS fraud
+  FROM lines)
+SELECT line_id, (d + CASE WHEN fraud THEN -50 ELSE 0 END)::BIGINT AS reward_keep,
+       (d + CASE WHEN fraud THEN -50 ELSE 0 END)::BIGINT AS reward_upgrade,
+       (d + CASE WHEN fraud THEN 50 ELSE 0 END)::BIGINT AS reward_flag
+FROM r"""
+
+EPSILON_SCHEDULE_SQL = """WITH n AS (SELECT count(*) AS n FROM order_lines),
+r AS (
+  SELECT run_id, epsilon_start, epsilon_min, epsilon_decay,
+         CASE WHEN sample_size IS NULL THEN n ELSE least(sample_size, n) END AS steps
+  FROM policy_runs, n),
+s AS (SELECT run_id, epsilon_start, epsilon_min, epsilon_decay, unnest(range(steps)) AS step FROM r)
+SELECT run_id, step::BIGINT AS step,
+       CASE WHEN step = 0 THEN epsilon_start
+            ELSE greatest(epsilon_min, epsilon_start * pow(epsilon_decay, step::DOUBLE)) END AS epsilon
+FROM s"""

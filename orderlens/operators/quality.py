@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import MISSING_TOKENS
-from orderlens.sources.orders import bind_order_schema
+from orderlens.sources.orders import BOUND_LINES_CTE, _sql_tokens, bind_order_schema
 
 
 def validate_order_lines(raw: DataFrame) -> DataFrame:
@@ -34,3 +34,24 @@ def validate_order_lines(raw: DataFrame) -> DataFrame:
             .where(F.size("issues") > 0)
             .groupBy("line_id").agg(F.any_value("issues").alias("issues"))
             .select("line_id", F.array_sort("issues").alias("issues")))
+
+
+# Reference SQL (DuckDB) for tests, over view ``order_lines``.
+VALIDATE_ORDER_LINES_SQL = f"""WITH {BOUND_LINES_CTE}, t AS (
+  SELECT DISTINCT ON (line_id) line_id, order_ts,
+    (order_date IS NULL OR order_date IN ({_sql_tokens()})) AS date_text_missing,
+    category, order_id, order_status, delivery_status, late_risk, scheduled_days, sales
+  FROM lines),
+i AS (
+  SELECT line_id, list_sort(list_filter([
+    CASE WHEN category IS NULL THEN 'category_missing' END,
+    CASE WHEN order_id IS NULL THEN 'order_id_missing' END,
+    CASE WHEN order_status IS NULL THEN 'status_missing' END,
+    CASE WHEN delivery_status IS NULL THEN 'delivery_missing' END,
+    CASE WHEN late_risk IS NULL THEN 'late_risk_missing' END,
+    CASE WHEN scheduled_days IS NULL THEN 'lead_time_missing' END,
+    CASE WHEN sales IS NULL THEN 'sales_missing' END,
+    CASE WHEN NOT date_text_missing AND order_ts IS NULL THEN 'date_unreadable' END,
+    CASE WHEN date_text_missing THEN 'date_missing' END], lambda x: x IS NOT NULL)) AS issues
+  FROM t)
+SELECT line_id, issues FROM i WHERE len(issues) > 0"""

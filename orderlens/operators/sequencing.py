@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import order_key
 from orderlens.session import ensure_checkpoint_dir
+from orderlens.sources.orders import BOUND_LINES_CTE
 
 ID_COLUMNS = ("_id_a", "_id_b", "_copy")
 
@@ -158,3 +159,15 @@ def trailing_mean(series: DataFrame, value_col: str, window: int, step_col: str
             .withColumn(out_col, F.avg(F.col(value_col).cast("double")).over(frame))
             .where(~F.col("_dup"))
             .select(step_col, out_col))
+
+
+# Reference SQL (DuckDB) for tests: the trailing 200-step mean of the
+# keep-action reward over all lines in line-id order, over view ``order_lines``.
+REWARD_MOVING_AVG_SQL = f"""WITH {BOUND_LINES_CTE}, s AS (
+  SELECT (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS step,
+    (CASE WHEN delivery_status = 'Late delivery' THEN -20
+          WHEN delivery_status IN ('Advance shipping', 'Shipping on time') THEN 10 ELSE 0 END
+     + CASE WHEN order_status = 'SUSPECTED_FRAUD' THEN -50 ELSE 0 END) AS reward
+  FROM lines)
+SELECT step, avg(reward) OVER (ORDER BY step ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS reward_avg
+FROM s"""

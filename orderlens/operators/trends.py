@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import order_month
+from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 from orderlens.operators.kpis import late_delivery_rate_agg, total_orders_agg
 
 
@@ -61,3 +62,29 @@ def status_share(lines: DataFrame) -> DataFrame:
     total = F.sum("line_count").over(Window.partitionBy(F.lit(1)))
     return (counts.withColumn("share_pct", F.col("line_count") * F.lit(100.0) / total)
             .orderBy(F.desc("line_count"), F.asc("order_status")))
+
+
+# Reference SQL (DuckDB) for tests, over a view named ``order_lines``.
+
+MONTHLY_LATE_RATE_SQL = f"""WITH {_LINES}
+SELECT strftime(order_ts, '%Y-%m') AS month, avg(late_risk) * 100 AS late_delivery_rate
+FROM lines WHERE order_ts IS NOT NULL GROUP BY 1"""
+
+MONTHLY_ORDERS_SQL = f"""WITH {_LINES}
+SELECT strftime(order_ts, '%Y-%m') AS month, count(DISTINCT order_id)::BIGINT AS total_orders
+FROM lines WHERE order_ts IS NOT NULL GROUP BY 1"""
+
+MONTHLY_TREND_SQL = f"""WITH {_LINES}
+SELECT strftime(order_ts, '%Y-%m') AS month, avg(late_risk) * 100 AS late_delivery_rate,
+       count(DISTINCT order_id)::BIGINT AS total_orders
+FROM lines WHERE order_ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+STATUS_COUNTS_SQL = f"""WITH {_LINES}
+SELECT order_status, count(*)::BIGINT AS line_count FROM lines
+WHERE order_status IS NOT NULL GROUP BY 1 ORDER BY line_count DESC, order_status"""
+
+STATUS_SHARE_SQL = f"""WITH {_LINES}, c AS (
+  SELECT order_status, count(*)::BIGINT AS line_count FROM lines
+  WHERE order_status IS NOT NULL GROUP BY 1)
+SELECT order_status, line_count, line_count * 100.0 / sum(line_count) OVER () AS share_pct
+FROM c ORDER BY line_count DESC, order_status"""

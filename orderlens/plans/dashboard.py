@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT_POLICY, DEFAULT_THRESHOLDS, PolicyParams, Thresholds
+from orderlens.operators.bottlenecks import BOTTLENECKS_SQL
 from orderlens.operators.kpis import category_kpis
 from orderlens.operators.policy import (
     learner_steps,
@@ -16,6 +17,7 @@ from orderlens.operators.policy import (
 from orderlens.operators.trends import monthly_trend, status_share
 from orderlens.plans.recommend import recommend_from
 from orderlens.session import ensure_checkpoint_dir
+from orderlens.sources.orders import BOUND_LINES_CTE
 
 RESULT_NAMES = ("category_kpis", "monthly_trend", "status_share", "learn_policy",
                 "training_log", "recommend")
@@ -51,3 +53,14 @@ def dashboard_refresh(lines: DataFrame, out_dir: str,
               zip(RESULT_NAMES, (kpis, trend, share, policy, log, rec))]
     return spark.createDataFrame(counts, "result_name string, row_count bigint").select(
         "result_name", F.col("row_count").cast("bigint"))
+
+
+# Reference SQL (DuckDB) for tests: the expected row count of each written
+# result, over view ``order_lines``, with default settings.
+DASHBOARD_REFRESH_SQL = f"""WITH {BOUND_LINES_CTE}
+SELECT 'category_kpis' AS result_name, count(DISTINCT category)::BIGINT AS row_count FROM lines
+UNION ALL SELECT 'monthly_trend', count(DISTINCT strftime(order_ts, '%Y-%m'))::BIGINT FROM lines
+UNION ALL SELECT 'status_share', count(DISTINCT order_status)::BIGINT FROM lines
+UNION ALL SELECT 'learn_policy', (SELECT count(*) FROM (SELECT DISTINCT category FROM lines))::BIGINT
+UNION ALL SELECT 'training_log', least(count(*), 5000)::BIGINT FROM lines
+UNION ALL SELECT 'recommend', (SELECT count(*) FROM ({BOTTLENECKS_SQL}))::BIGINT"""

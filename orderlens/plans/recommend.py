@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT_POLICY, DEFAULT_THRESHOLDS, PolicyParams, Thresholds
 from orderlens.functions.columns import format_money, format_percent, format_plain
 from orderlens.operators.bottlenecks import bottlenecks
-from orderlens.operators.kpis import KPI_COLUMNS, category_kpis
+from orderlens.operators.kpis import CATEGORY_KPIS_SQL, KPI_COLUMNS, category_kpis
 from orderlens.operators.policy import Q_COLUMNS, learn_policy, with_best_action
 
 RECOMMEND_COLUMNS = (*KPI_COLUMNS, "best_recommendation")
@@ -54,3 +54,18 @@ def format_kpi_report(kpis: DataFrame) -> DataFrame:
         format_percent("fraud_rate").alias("fraud_rate"),
         format_money("revenue_loss").alias("revenue_loss"),
     )
+
+
+# Reference SQL (DuckDB) for tests, over view ``order_lines``.
+def _text(expr: str, template: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN NULL ELSE {template.format(e=expr)} END"
+
+
+FORMAT_KPI_REPORT_SQL = f"""SELECT category, total_orders,
+  {_text('late_delivery_rate', "format('{{:.2f}}', {e}) || '%'")} AS late_delivery_rate,
+  {_text('avg_lead_time', "format('{{:.2f}}', {e})")} AS avg_lead_time,
+  {_text('avg_order_value', "'$' || format('{{:,.2f}}', {e})")} AS avg_order_value,
+  {_text('cancellation_rate', "format('{{:.2f}}', {e}) || '%'")} AS cancellation_rate,
+  {_text('fraud_rate', "format('{{:.2f}}', {e}) || '%'")} AS fraud_rate,
+  {_text('revenue_loss', "'$' || format('{{:,.2f}}', {e})")} AS revenue_loss
+FROM ({CATEGORY_KPIS_SQL}) k"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.config import MISSING_TOKENS
 from orderlens.functions.columns import null_if_nan, null_if_token, parse_order_date
 
 # Canonical order-line columns, in output order.
@@ -80,3 +81,40 @@ def parse_order_dates(raw: DataFrame) -> DataFrame:
     """Each distinct non-null order-date text with the timestamp it reads as."""
     return (raw.select("order_date").where(F.col("order_date").isNotNull()).distinct()
             .select("order_date", parse_order_date("order_date").alias("order_ts")))
+
+
+# Reference SQL (DuckDB) for tests: the bound lines as a CTE over a view named
+# ``order_lines``. Dates are read with strptime behind whole-text layout checks,
+# an implementation independent of the Spark one above.
+def _sql_tokens() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+BOUND_LINES_CTE = f"""
+lines AS (
+  SELECT line_id, order_id,
+    CASE WHEN category_name IN ({_sql_tokens()}) THEN NULL ELSE category_name END AS category,
+    CASE WHEN order_status IN ({_sql_tokens()}) THEN NULL ELSE order_status END AS order_status,
+    CASE WHEN delivery_status IN ({_sql_tokens()}) THEN NULL ELSE delivery_status END AS delivery_status,
+    CASE WHEN isnan(late_delivery_risk) THEN NULL ELSE late_delivery_risk END AS late_risk,
+    CASE WHEN isnan(days_scheduled) THEN NULL ELSE days_scheduled END AS scheduled_days,
+    CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales,
+    coalesce(
+      CASE WHEN regexp_full_match(order_date, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}')
+           THEN try_strptime(order_date, '%m/%d/%Y %H:%M') END,
+      CASE WHEN regexp_full_match(order_date, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{2}}:\\d{{2}}')
+           THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match(order_date, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}')
+           THEN try_strptime(order_date, '%Y-%m-%d') END) AS order_ts,
+    order_date
+  FROM order_lines
+)"""
+
+BIND_ORDER_SCHEMA_SQL = f"""WITH {BOUND_LINES_CTE}
+SELECT line_id, order_id, category, order_status, delivery_status, late_risk,
+       scheduled_days, sales, order_ts FROM lines"""
+
+PARSE_ORDER_DATE_SQL = f"""WITH {BOUND_LINES_CTE}
+SELECT DISTINCT order_date, order_ts FROM lines WHERE order_date IS NOT NULL"""
+
+DEDUPE_ORDER_LINES_SQL = """SELECT DISTINCT ON (line_id) * FROM order_lines"""
