@@ -84,7 +84,8 @@ def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.Data
     """Apply the Q-update row by row; input sorted by (run_id, category, step).
 
     State (three doubles) is reset whenever the (run, category) pair changes
-    and is carried across Arrow batches.
+    and is carried across Arrow batches. Optional ``start_q_*`` columns give a
+    category's values before its first step here (0 when absent).
     """
     sentinel = object()
     current = sentinel
@@ -92,6 +93,10 @@ def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.Data
     finals: list[tuple] = []
     for pdf in batches:
         n = len(pdf)
+        if "start_q_keep" in pdf.columns:
+            start = pdf[["start_q_keep", "start_q_upgrade", "start_q_flag"]].fillna(0.0).to_numpy()
+        else:
+            start = None
         runs = pdf["run_id"].to_numpy()
         cats = pdf["category"].to_numpy(dtype=object)
         explored = (pdf["u_explore"].to_numpy() < pdf["epsilon"].to_numpy())
@@ -109,7 +114,7 @@ def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.Data
                 if current is not sentinel and final_only:
                     finals.append((current[0], current[1], q[0], q[1], q[2]))
                 current = key
-                q = [0.0, 0.0, 0.0]
+                q = [0.0, 0.0, 0.0] if start is None else [float(v) for v in start[i]]
             if explored[i]:
                 a = int(rand_action[i])
             else:
