@@ -38,35 +38,54 @@ def null_if_nan(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
+def _fields_slash_layout(c: Column) -> list[Column]:
+    # M/d/yyyy H:mm -> year, month, day, hour, minute, second
+    date, time = F.substring_index(c, " ", 1), F.substring_index(c, " ", -1)
+    return [F.substring_index(date, "/", -1), F.substring_index(date, "/", 1),
+            F.substring_index(F.substring_index(date, "/", 2), "/", -1),
+            F.substring_index(time, ":", 1), F.substring_index(time, ":", -1), F.lit("0")]
+
+
+def _fields_iso_layout(c: Column, with_time: bool) -> list[Column]:
+    # yyyy-MM-dd[ HH:mm:ss] -> year, month, day, hour, minute, second
+    date = F.substring_index(c, " ", 1)
+    fields = [F.substring_index(date, "-", 1), F.substring_index(F.substring_index(date, "-", 2), "-", -1),
+              F.substring_index(date, "-", -1)]
+    if not with_time:
+        return fields + [F.lit("0")] * 3
+    time = F.substring_index(c, " ", -1)
+    return fields + [F.substring_index(time, ":", 1),
+                     F.substring_index(F.substring_index(time, ":", 2), ":", -1),
+                     F.substring_index(time, ":", -1)]
+
+
 # Order-date layouts, tried in this order; each must match the whole text.
 # Month, day and hour take one or two digits, minutes and seconds two.
 _DATE_LAYOUTS = (
     # M/d/yyyy H:mm
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", ("3", "1", "2", "4", "5", None)),
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", _fields_slash_layout),
     # yyyy-MM-dd HH:mm:ss
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$", ("1", "2", "3", "4", "5", "6")),
+    (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$", lambda c: _fields_iso_layout(c, True)),
     # yyyy-MM-dd
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", ("1", "2", "3", None, None, None)),
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", lambda c: _fields_iso_layout(c, False)),
 )
 
 
 def parse_order_date(c: str | Column) -> Column:
     """Read order-date text as a wall-clock ``timestamp_ntz``.
 
-    The first layout that matches the whole text is used. Text that matches no
-    layout, or names an impossible date or time, gives null instead of an error.
+    The first layout whose pattern matches the whole text is used; its fields
+    are cut out with plain substring scans and assembled by
+    ``try_make_timestamp_ntz``. Text that matches no layout, or names an
+    impossible date or time (February 30, hour 25), gives null instead of an
+    error.
     """
     c = _col(c)
-    parsed = []
-    for pattern, groups in _DATE_LAYOUTS:
-        parts = [
-            F.regexp_extract(c, pattern, int(g)).cast("int") if g else F.lit(0)
-            for g in groups
-        ]
-        parsed.append(
-            F.when(c.rlike(pattern), F.call_function("try_make_timestamp_ntz", *parts))
-        )
-    return F.coalesce(*parsed)
+    result = None
+    for pattern, fields_of in _DATE_LAYOUTS:
+        value = F.call_function("try_make_timestamp_ntz", *[f.cast("int") for f in fields_of(c)])
+        result = F.when(c.rlike(pattern), value) if result is None else result.when(c.rlike(pattern), value)
+    return result
 
 
 def order_month(ts: str | Column) -> Column:
@@ -74,6 +93,18 @@ def order_month(ts: str | Column) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+def month_key(ts: str | Column) -> Column:
+    """Calendar month as the integer yyyymm: a cheap grouping key."""
+    ts = _col(ts)
+    return F.year(ts) * F.lit(100) + F.month(ts)
+
+
+def month_label(key: str | Column) -> Column:
+    """``yyyy-MM`` text of a yyyymm key; applied after aggregation, once per month."""
+    key = _col(key)
+    return F.format_string("%04d-%02d", F.floor(key / F.lit(100)).cast("int"), (key % F.lit(100)).cast("int"))
+
+
 def line_revenue_loss(late_risk: str | Column = "late_risk", sales: str | Column = "sales") -> Column:
     """Sales at late-delivery risk on one line, whatever its status."""
     return _col(late_risk) * _col(sales)

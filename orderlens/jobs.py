@@ -61,7 +61,7 @@ def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
-    return lines.groupBy("line_id").agg(F.any_value(month_of("order_ts")).alias("order_month"))
+    return lines.select("line_id", month_of("order_ts").alias("order_month")).distinct()
 
 
 def line_revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import CANCELED, SUSPECTED_FRAUD
-from orderlens.functions.columns import is_status, line_revenue_loss, order_month
+from orderlens.functions.columns import is_status, line_revenue_loss, month_key, month_label
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 KPI_COLUMNS = (
@@ -134,9 +134,11 @@ def status_rate(lines: DataFrame, status: str = CANCELED) -> DataFrame:
 
 def category_monthly_kpis(lines: DataFrame) -> DataFrame:
     """The KPI table per (category, order month), for lines with both."""
-    return (lines.where(F.col("category").isNotNull() & F.col("order_ts").isNotNull())
-            .groupBy("category", order_month("order_ts").alias("month"))
-            .agg(*_kpi_aggs()))
+    grouped = (lines.where(F.col("category").isNotNull() & F.col("order_ts").isNotNull())
+               .groupBy("category", month_key("order_ts").alias("_month"))
+               .agg(*_kpi_aggs()))
+    return grouped.select("category", month_label("_month").alias("month"),
+                          *[c for c in grouped.columns if c not in ("category", "_month")])
 
 
 def category_status_counts(lines: DataFrame) -> DataFrame:
@@ -161,8 +163,8 @@ def distinct_categories(lines: DataFrame) -> DataFrame:
 
 def line_revenue_loss_by_line(lines: DataFrame) -> DataFrame:
     """Revenue lost to late delivery on each distinct line."""
-    return (lines.groupBy("line_id")
-            .agg(F.any_value(line_revenue_loss()).alias("revenue_loss")))
+    # Copies of a line are identical, so a distinct keeps one row per line id.
+    return lines.select("line_id", line_revenue_loss().alias("revenue_loss")).distinct()
 
 
 # Reference SQL (DuckDB) for tests, over a view named ``order_lines``.

@@ -34,7 +34,14 @@ from orderlens.functions.columns import (
     reward_keep,
     unit_draw,
 )
-from orderlens.operators.sequencing import ID_COLUMNS, line_copies, seeded_order, trailing_mean
+from orderlens.operators.sequencing import (
+    ID_COLUMNS,
+    IDENTITY_COLUMNS,
+    line_copies,
+    seeded_order,
+    trailing_mean,
+)
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 STEP_SCHEMA = (
@@ -43,6 +50,9 @@ STEP_SCHEMA = (
 )
 FINAL_SCHEMA = "run_id bigint, category string, q_keep double, q_upgrade double, q_flag double"
 Q_COLUMNS = ("q_keep", "q_upgrade", "q_flag")
+# Line fields the learner reads: identity (line id, or a hash of these fields
+# when there is none) and the reward inputs.
+LEARNER_INPUT_COLUMNS = ("line_id", *IDENTITY_COLUMNS)
 
 # The scan functions travel to Python workers by value, so executors need no
 # installed copy of this package.
@@ -51,23 +61,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def score_rewards(lines: DataFrame) -> DataFrame:
     """Reward each distinct line would earn under each action (keep equals upgrade)."""
-    return (lines.groupBy("line_id")
-            .agg(F.any_value(reward_keep()).alias("reward_keep"),
-                 F.any_value(reward_flag()).alias("reward_flag"))
+    # Copies of a line are identical, so a distinct keeps one row per line id.
+    return (lines.select("line_id", reward_keep().alias("reward_keep"), reward_flag().alias("reward_flag"))
+            .distinct()
             .select("line_id", "reward_keep", F.col("reward_keep").alias("reward_upgrade"), "reward_flag"))
 
 
-def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0) -> DataFrame:
-    """The learner's input: one row per step with everything but the Q-values.
+def learner_copies(lines: DataFrame) -> DataFrame:
+    """One row per landed copy of each line with its category and both rewards.
 
-    Columns: run_id, step, category, both rewards, the exploration draw, the
-    random action, epsilon, and the run's learning rate and discount.
+    Independent of the learner settings, so several runs can share it. Only
+    the fields that identify a line and feed the learner are read; in
+    particular order dates are never parsed here.
     """
-    copies = line_copies(lines, {
+    narrow = lines.select(*[c for c in LEARNER_INPUT_COLUMNS if c in lines.columns])
+    return line_copies(narrow, {
         "category": F.col("category"),
         "reward_keep": reward_keep(),
         "reward_flag": reward_flag(),
     })
+
+
+def steps_from_copies(copies: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0) -> DataFrame:
+    """Sample and order the copies for one run, with its draws, epsilon and settings."""
     steps = seeded_order(copies, params.seed, params.sample_size)
     return steps.select(
         F.lit(int(run_id)).cast("bigint").alias("run_id"),
@@ -80,6 +96,15 @@ def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_i
     )
 
 
+def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0) -> DataFrame:
+    """The learner's input: one row per step with everything but the Q-values.
+
+    Columns: run_id, step, category, both rewards, the exploration draw, the
+    random action, epsilon, and the run's learning rate and discount.
+    """
+    return steps_from_copies(learner_copies(lines), params, run_id)
+
+
 def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.DataFrame]:
     """Apply the Q-update row by row; input sorted by (run_id, category, step).
 
@@ -266,16 +291,19 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """One learned policy per stored setting, with the recommended action per category.
 
     Settings are a small table read on the driver (at most ``MAX_SWEEP_RUNS``
-    rows); each run's step table is its own plan, and all runs are scanned
-    together, partitioned by (run, category).
+    rows); each run's step table is its own plan over one shared copy table,
+    and all runs are scanned together, partitioned by (run, category).
     """
     settings = runs.limit(MAX_SWEEP_RUNS + 1).collect()
     if len(settings) > MAX_SWEEP_RUNS:
         raise ValueError(f"at most {MAX_SWEEP_RUNS} learner settings per sweep")
-    lines = lines.select("line_id", "category", "order_status", "delivery_status").persist()
+    # The copy table does not depend on the settings: build it once, checkpoint
+    # it, and derive every run's sampled, seeded steps from it.
+    ensure_checkpoint_dir(lines.sparkSession)
+    copies = learner_copies(lines).checkpoint(eager=True)
     steps = None
     for row in settings:
-        part = learner_steps(lines, params_from_row(row), run_id=int(row["run_id"]))
+        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]))
         steps = part if steps is None else steps.unionByName(part)
     grid = policy_grid(lines)
     run_ids = [int(r["run_id"]) for r in settings]

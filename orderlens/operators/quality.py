@@ -30,10 +30,10 @@ def validate_order_lines(raw: DataFrame) -> DataFrame:
     ]
     issues = F.filter(F.array(*[F.when(test, F.lit(code)) for code, test in checks]),
                       lambda x: x.isNotNull())
-    return (lines.select("line_id", issues.alias("issues"))
+    # Copies of a line are identical, so a distinct keeps one row per line id.
+    return (lines.select("line_id", F.array_sort(issues).alias("issues"))
             .where(F.size("issues") > 0)
-            .groupBy("line_id").agg(F.any_value("issues").alias("issues"))
-            .select("line_id", F.array_sort("issues").alias("issues")))
+            .distinct())
 
 
 # Reference SQL (DuckDB) for tests, over view ``order_lines``.

@@ -32,13 +32,16 @@ SMALL_SAMPLE_LIMIT = 200_000
 # Rows per block of the blocked trailing window.
 TRAILING_BLOCK_ROWS = 1 << 20
 
-_CONTENT_COLUMNS = ("order_id", "category", "order_status", "delivery_status",
-                    "late_risk", "scheduled_days", "sales", "order_ts")
+# Fields hashed into a line's identity when it has no line id. Order dates are
+# left out so identity never needs date parsing; lines equal in all of these
+# are interchangeable for sampling and learning.
+IDENTITY_COLUMNS = ("order_id", "category", "order_status", "delivery_status",
+                    "late_risk", "scheduled_days", "sales")
 
 
 def with_identity(lines: DataFrame) -> DataFrame:
     """Add ``_id_a``/``_id_b``: the line id when present, else a 128-bit content hash."""
-    content = [F.col(c) for c in _CONTENT_COLUMNS if c in lines.columns]
+    content = [F.col(c) for c in IDENTITY_COLUMNS if c in lines.columns]
     if "line_id" in lines.columns:
         has_id = F.col("line_id").isNotNull()
         id_a = F.when(has_id, F.col("line_id")).otherwise(F.xxhash64(F.lit("a"), *content))
@@ -52,14 +55,14 @@ def with_identity(lines: DataFrame) -> DataFrame:
 def line_copies(lines: DataFrame, carry: dict[str, Column]) -> DataFrame:
     """One row per landed copy of each line: identity, copy number and ``carry`` values.
 
-    Copies are counted by a hash aggregate on identity (combined map-side),
-    carrying only the narrow per-line values the caller needs, then expanded
-    back to one row per copy with numbers 0..m-1.
+    Copies are counted by a hash aggregate keyed on identity plus the carried
+    per-line values (copies are identical, so the extra keys never split a
+    line). Keeping the values as keys rather than aggregate buffers lets Spark
+    use a hash aggregate with map-side combining instead of a sort. Each line
+    is then expanded back to one row per copy, numbered 0..m-1.
     """
-    ident = with_identity(lines)
-    grouped = ident.groupBy("_id_a", "_id_b").agg(
-        F.count(F.lit(1)).alias("_m"),
-        *[F.any_value(expr).alias(name) for name, expr in carry.items()])
+    ident = with_identity(lines).select("_id_a", "_id_b", *[expr.alias(name) for name, expr in carry.items()])
+    grouped = ident.groupBy("_id_a", "_id_b", *carry).agg(F.count(F.lit(1)).alias("_m"))
     return (grouped
             .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                       F.col("_m").cast("bigint") - 1)))
@@ -110,8 +113,8 @@ def seeded_order(copies: DataFrame, seed: int, limit: int | None) -> DataFrame:
 
 def sampled_steps(lines: DataFrame, sample_size: int | None, seed: int) -> DataFrame:
     """Identity and step of each sampled copy (every copy when ``sample_size`` is None)."""
-    copies = line_copies(lines, {})
-    return seeded_order(copies, seed, sample_size)
+    narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
+    return seeded_order(line_copies(narrow, {}), seed, sample_size)
 
 
 def sample_lines(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
@@ -124,16 +127,18 @@ def sample_lines(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     wanted = steps.select("_id_a", "_id_b", "_copy")
     if n is not None and n <= SMALL_SAMPLE_LIMIT:
         wanted = F.broadcast(wanted)
+    # Only the sampled lines' rows pass the semi-join; their copies are
+    # identical, so a distinct leaves one row per line.
     content = (with_identity(lines)
                .join(wanted.select("_id_a", "_id_b").distinct(), ["_id_a", "_id_b"], "left_semi")
-               .groupBy("_id_a", "_id_b")
-               .agg(*[F.any_value(c).alias(c) for c in lines.columns]))
+               .dropDuplicates(["_id_a", "_id_b"]))
     return wanted.join(content, ["_id_a", "_id_b"], "inner").select(*lines.columns)
 
 
 def number_steps(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """The sampled lines numbered 0..m-1 in seeded random order, with line id and category."""
-    copies = line_copies(lines, {"line_id": F.col("line_id"), "category": F.col("category")})
+    narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
+    copies = line_copies(narrow, {"line_id": F.col("line_id"), "category": F.col("category")})
     return seeded_order(copies, seed, n).select("step", "line_id", "category")
 
 

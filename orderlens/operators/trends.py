@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import order_month
+from orderlens.functions.columns import month_key, month_label
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 from orderlens.operators.kpis import late_delivery_rate_agg, total_orders_agg
 
 
 def _by_month(lines: DataFrame, *aggs) -> DataFrame:
     # Lines with an unreadable or missing date are left out; a null category still counts.
-    return (lines.where(F.col("order_ts").isNotNull())
-            .groupBy(order_month("order_ts").alias("month")).agg(*aggs))
+    # Grouped on an integer month key; the text label is made once per month.
+    grouped = (lines.where(F.col("order_ts").isNotNull())
+               .groupBy(month_key("order_ts").alias("_month")).agg(*aggs))
+    return grouped.select(month_label("_month").alias("month"),
+                          *[c for c in grouped.columns if c != "_month"])
 
 
 def monthly_late_rate(lines: DataFrame) -> DataFrame:

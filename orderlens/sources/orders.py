@@ -70,11 +70,11 @@ def load_lines(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> Da
 def dedupe_order_lines(raw: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per distinct ``key``: repeated landings of a line are identical copies.
 
-    Planned as a hash aggregate that keeps any copy, with map-side combining,
-    so a line landed many times is reduced before the shuffle.
+    Because copies are identical, a distinct over whole rows gives one row per
+    key; it plans as a hash aggregate keyed on the row, combined map-side, so a
+    line landed many times is reduced before the shuffle.
     """
-    others = [c for c in raw.columns if c != key]
-    return raw.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*raw.columns)
+    return raw.distinct()
 
 
 def parse_order_dates(raw: DataFrame) -> DataFrame:
