@@ -35,8 +35,10 @@ def build_session(app_name: str = "orderlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir`` (or a directory already set on the
-    context); the library never picks a machine-local folder of its own.
+    It is the directory already set on the context, else ``spark.checkpoint.dir``,
+    else a ``_checkpoints`` folder under the session's warehouse directory (a
+    shared location on a cluster). The library never picks a temporary folder
+    of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,9 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
