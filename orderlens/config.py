@@ -7,6 +7,7 @@ labels, missing-value tokens).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 # The three shipping actions, in tie-break order: on equal Q-values the first wins.
@@ -97,6 +98,21 @@ class PolicyParams:
         if self.sample_size is not None and self.sample_size < 0:
             raise ValueError(f"sample_size must be non-negative, got {self.sample_size}")
 
+    def epsilon_floor_step(self, margin: int = 16) -> int | None:
+        """A step from which epsilon is at its floor for good, or None if it never settles.
+
+        Epsilon is ``max(floor, start * decay**step)`` after step 0, so it
+        settles once ``start * decay**step`` drops below the floor; ``margin``
+        extra steps keep the bound safe from rounding.
+        """
+        start, floor, decay = self.epsilon_start, self.epsilon_min, self.epsilon_decay
+        if start <= floor:
+            return 1
+        if floor <= 0.0 or decay >= 1.0 or decay <= 0.0:
+            return None
+        settle = math.ceil(math.log(floor / start) / math.log(decay)) + margin
+        return settle if start * decay ** settle <= floor else None
+
 
 DEFAULT_THRESHOLDS = Thresholds()
 DEFAULT_POLICY = PolicyParams()

@@ -82,27 +82,39 @@ def learner_copies(lines: DataFrame) -> DataFrame:
     })
 
 
-def steps_from_copies(copies: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0) -> DataFrame:
-    """Sample and order the copies for one run, with its draws, epsilon and settings."""
-    steps = seeded_order(copies, params.seed, params.sample_size)
+def steps_from_copies(copies: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0,
+                      all_steps: bool = True) -> DataFrame:
+    """Sample and order the copies for one run, with its draws, epsilon and settings.
+
+    With ``all_steps=False`` (enough for final Q-values) a run over every line
+    numbers only the steps before epsilon settles at its floor, a bound set by
+    the settings alone; later steps are ordered by their seeded key and use
+    the floor, so no global sort of all lines is needed.
+    """
+    exact_until = None if all_steps else params.epsilon_floor_step()
+    steps = seeded_order(copies, params.seed, params.sample_size, exact_until)
+    epsilon = F.when(F.col("step").isNull(), F.lit(float(params.epsilon_min))).otherwise(
+        epsilon_at("step", params.epsilon_start, params.epsilon_min, params.epsilon_decay))
     return steps.select(
         F.lit(int(run_id)).cast("bigint").alias("run_id"),
-        "step", "category", "reward_keep", "reward_flag",
+        "step", "_key", *ID_COLUMNS, "category", "reward_keep", "reward_flag",
         unit_draw(params.seed, "explore", *ID_COLUMNS).alias("u_explore"),
         F.floor(unit_draw(params.seed, "action", *ID_COLUMNS) * F.lit(3.0)).cast("int").alias("explore_action"),
-        epsilon_at("step", params.epsilon_start, params.epsilon_min, params.epsilon_decay).alias("epsilon"),
+        epsilon.alias("epsilon"),
         F.lit(float(params.learning_rate)).alias("alpha"),
         F.lit(float(params.discount)).alias("gamma"),
     )
 
 
-def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0) -> DataFrame:
+def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0,
+                  all_steps: bool = True) -> DataFrame:
     """The learner's input: one row per step with everything but the Q-values.
 
-    Columns: run_id, step, category, both rewards, the exploration draw, the
-    random action, epsilon, and the run's learning rate and discount.
+    Columns: run_id, step, the order key and identity, category, both rewards,
+    the exploration draw, the random action, epsilon, and the run's learning
+    rate and discount.
     """
-    return steps_from_copies(learner_copies(lines), params, run_id)
+    return steps_from_copies(learner_copies(lines), params, run_id, all_steps)
 
 
 def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.DataFrame]:
@@ -173,9 +185,11 @@ def _scan_final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _partitioned(steps: DataFrame) -> DataFrame:
-    # Every step of a (run, category) lands in one partition, in step order.
+    # Every step of a (run, category) lands in one partition, in step order
+    # (the seeded key and identity give the same order as the step number).
+    order = ["_key", *ID_COLUMNS] if "_key" in steps.columns else ["step"]
     return (steps.repartition("run_id", "category")
-            .sortWithinPartitions("run_id", "category", "step"))
+            .sortWithinPartitions("run_id", "category", *order))
 
 
 def run_updates(steps: DataFrame) -> DataFrame:
@@ -215,7 +229,7 @@ def policy_from_steps(lines: DataFrame, steps: DataFrame) -> DataFrame:
 
 def learn_policy(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> DataFrame:
     """Final Q-table: one row per category of the whole input (null included)."""
-    return policy_from_steps(lines, learner_steps(lines, params))
+    return policy_from_steps(lines, learner_steps(lines, params, all_steps=False))
 
 
 def with_best_action(policy: DataFrame, name: str = "best_action") -> DataFrame:
@@ -303,7 +317,7 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     copies = learner_copies(lines).checkpoint(eager=True)
     steps = None
     for row in settings:
-        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]))
+        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]), all_steps=False)
         steps = part if steps is None else steps.unionByName(part)
     grid = policy_grid(lines)
     run_ids = [int(r["run_id"]) for r in settings]

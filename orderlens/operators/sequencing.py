@@ -92,20 +92,31 @@ def number_in_order(df: DataFrame, order_cols: list[str | Column], step_col: str
             .drop("_pid", "_offset", "_rowid"))
 
 
-def seeded_order(copies: DataFrame, seed: int, limit: int | None) -> DataFrame:
+def seeded_order(copies: DataFrame, seed: int, limit: int | None,
+                 exact_until: int | None = None) -> DataFrame:
     """Number copies 0.. in a seeded random order, keeping the first ``limit`` (all if None).
 
-    The order is a uniform random permutation of all copies fixed by the seed.
-    Small limits use a top-n, whose result is bounded by ``limit`` rows, so the
-    final numbering window runs on at most that many rows.
+    The order is a uniform random permutation of all copies fixed by the seed;
+    the output keeps the sort key ``_key`` and the identity columns, which
+    together give that order. Small limits use a top-n, whose result is
+    bounded by ``limit`` rows, so the numbering window runs on at most that
+    many rows. With no limit and ``exact_until`` given (and small), only the
+    first ``exact_until`` positions are numbered, through a bounded top-n that
+    is broadcast back; later rows keep a null ``step`` and are still ordered by
+    their key. Otherwise every row is numbered by a range-partitioned sort.
     """
     keyed = copies.withColumn("_key", order_key(seed, "order", *ID_COLUMNS))
     order = ["_key", *ID_COLUMNS]
     if limit is not None and limit <= SMALL_SAMPLE_LIMIT:
         top = keyed.orderBy(*order).limit(int(limit))
         step = F.row_number().over(Window.orderBy(*order)) - 1
-        return top.withColumn("step", step.cast("bigint")).drop("_key")
-    numbered = number_in_order(keyed, order).drop("_key")
+        return top.withColumn("step", step.cast("bigint"))
+    if limit is None and exact_until is not None and exact_until <= SMALL_SAMPLE_LIMIT:
+        head = (keyed.select(*order).orderBy(*order).limit(int(exact_until))
+                .select(*ID_COLUMNS, (F.row_number().over(Window.orderBy(*order)) - 1)
+                        .cast("bigint").alias("step")))
+        return keyed.join(F.broadcast(head), list(ID_COLUMNS), "left")
+    numbered = number_in_order(keyed, order)
     if limit is not None:
         numbered = numbered.where(F.col("step") < F.lit(int(limit)))
     return numbered

@@ -73,10 +73,16 @@ def _sequential_learner(steps: pd.DataFrame, alpha: float, gamma: float) -> dict
     return q
 
 
-@pytest.mark.parametrize("params", [PolicyParams(), PolicyParams(0.7, 0.5, 0.8, 0.3, 0.95, 1500, 7)])
+@pytest.mark.parametrize("params", [
+    PolicyParams(),
+    PolicyParams(0.7, 0.5, 0.8, 0.3, 0.95, 1500, 7),
+    PolicyParams(sample_size=None),
+    PolicyParams(epsilon_min=0.0, epsilon_decay=0.9999, sample_size=None, seed=3),
+])
 def test_partitioned_scan_equals_sequential_loop(spark, params):
     lines = load_lines(spark, f"{tables('odd')}/order_lines.parquet")
-    steps = pol.learner_steps(lines, params)
+    # Every step numbered (the definition) versus the job's own plan.
+    steps = pol.learner_steps(lines, params, all_steps=True)
     expected = _sequential_learner(steps.toPandas(), params.learning_rate, params.discount)
     got = {r.category: (r.q_keep, r.q_upgrade, r.q_flag)
            for r in pol.learn_policy(lines, params).collect()}
