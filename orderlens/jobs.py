@@ -225,8 +225,11 @@ def learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reward_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 200-step mean of the keep-action reward over all lines in line-id order."""
-    lines = _lines(spark, tables_dir).select("line_id", reward_keep().alias("reward"))
-    series = seq.number_in_order(lines, ["line_id"])
+    # Copies of a line are identical and take consecutive steps in any order; a
+    # per-row tag lets the range partitioning split a line landed very often.
+    lines = (_lines(spark, tables_dir)
+             .select("line_id", reward_keep().alias("reward"), F.monotonically_increasing_id().alias("_tag")))
+    series = seq.number_in_order(lines, ["line_id", "_tag"])
     return seq.trailing_mean(series, "reward", REWARD_WINDOW)
 
 

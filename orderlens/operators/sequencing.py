@@ -63,10 +63,22 @@ def line_copies(lines: DataFrame, carry: dict[str, Column]) -> DataFrame:
     """
     ident = with_identity(lines).select("_id_a", "_id_b", *[expr.alias(name) for name, expr in carry.items()])
     grouped = ident.groupBy("_id_a", "_id_b", *carry).agg(F.count(F.lit(1)).alias("_m"))
-    return (grouped
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.col("_m").cast("bigint") - 1)))
-            .drop("_m"))
+    return expand_copies(grouped, "_m").drop("_m")
+
+
+# Copies expanded per generated array; a line landed more often is expanded in
+# chunks of this size, so no array grows with the data.
+COPY_CHUNK = 1 << 16
+
+
+def expand_copies(grouped: DataFrame, count_col: str) -> DataFrame:
+    """One row per copy, numbered 0..m-1 in ``_copy``, from one row per line with count m."""
+    m = F.col(count_col).cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((m - 1) / F.lit(COPY_CHUNK)).cast("bigint"))
+    with_chunk = grouped.withColumn("_chunk", F.explode(chunks))
+    first = F.col("_chunk") * F.lit(COPY_CHUNK)
+    last = F.least(m, first + F.lit(COPY_CHUNK)) - 1
+    return with_chunk.withColumn("_copy", F.explode(F.sequence(first, last))).drop("_chunk")
 
 
 def number_in_order(df: DataFrame, order_cols: list[str | Column], step_col: str = "step") -> DataFrame:

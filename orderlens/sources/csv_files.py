@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.config import CSV_HEADERS, REQUIRED_CSV_HEADERS
 from orderlens.functions.columns import null_if_nan, null_if_token, parse_order_date
 from orderlens.sources import uploads as up
 
 LATIN_1 = "ISO-8859-1"
+_SPARE = "_beyond_header"
 
 
 def csv_files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -67,21 +69,32 @@ def read_orders_csv_table(spark: SparkSession, path: str, encoding: str = LATIN_
     Every column is read as text (no inference); tokens become null and dates
     are parsed as for landed lines.
     """
-    raw = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
-           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-           .option("inferSchema", False).csv(path))
-    missing = [h for h in REQUIRED_CSV_HEADERS if h not in raw.columns]
+    def reader():
+        return (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+                .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
+
+    headers = reader().option("inferSchema", False).csv(path).columns
+    missing = [h for h in REQUIRED_CSV_HEADERS if h not in headers]
     if missing:
         raise ValueError(f"CSV files lack required columns: {', '.join(missing)}")
+    # Bind by position with one spare trailing column: a row that fills it has
+    # a non-empty field beyond the header and stops the job.
+    schema = StructType([StructField(h, StringType()) for h in headers]
+                        + [StructField(_SPARE, StringType())])
+    raw = reader().option("enforceSchema", True).schema(schema).csv(path)
+    spare = F.col(_SPARE)
+    raw = raw.where(F.when(spare.isNotNull() & (spare != F.lit("")),
+                           F.raise_error(F.lit("a row has a non-empty field beyond the header")))
+                    .otherwise(F.lit(True)))
 
     def field(name: str) -> Column:
         header = CSV_HEADERS[name]
-        return F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
+        return F.col(f"`{header}`") if header in headers else F.lit(None).cast("string")
 
     def number(name: str) -> Column:
         return _number(CSV_HEADERS[name], field(name))
 
-    line_id = number("line_id") if CSV_HEADERS["line_id"] in raw.columns else F.lit(None)
+    line_id = number("line_id") if CSV_HEADERS["line_id"] in headers else F.lit(None)
     return raw.select(
         line_id.cast("bigint").alias("line_id"),
         number("order_id").cast("bigint").alias("order_id"),

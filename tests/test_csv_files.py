@@ -62,6 +62,11 @@ def test_table_reader_names_bad_column(spark, scratch_dir):
         f.write(header + "\n1,2,Books,COMPLETE,Late delivery,1,2,abc,1/1/2022 1:00\n")
     with pytest.raises(Exception, match="Sales"):
         csv_files.read_orders_csv_table(spark, path).collect()
+    extra = os.path.join(scratch_dir, "extra.csv")
+    with open(extra, "w", encoding="latin-1") as f:
+        f.write(header + "\n1,2,Books,COMPLETE,Late delivery,1,2,3,1/1/2022 1:00,surprise\n")
+    with pytest.raises(Exception, match="beyond the header"):
+        csv_files.read_orders_csv_table(spark, extra).collect()
     missing = os.path.join(scratch_dir, "missing.csv")
     with open(missing, "w", encoding="latin-1") as f:
         f.write("Order Id,Category Name\n1,Books\n")

@@ -60,3 +60,10 @@ def test_blocked_trailing_mean_equals_rolling_mean(spark, monkeypatch, window, b
     got = seq.trailing_mean(series, "reward", window).orderBy("step").toPandas()["reward_avg"]
     expected = pd.Series(values).rolling(window, min_periods=1).mean()
     assert got.to_numpy() == pytest.approx(expected.to_numpy())
+
+
+def test_copies_expand_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(seq, "COPY_CHUNK", 4)
+    grouped = spark.createDataFrame([(1, 1), (2, 4), (3, 5), (4, 11)], "k long, m long")
+    got = sorted((r.k, r._copy) for r in seq.expand_copies(grouped, "m").collect())
+    assert got == sorted((k, c) for k, m in [(1, 1), (2, 4), (3, 5), (4, 11)] for c in range(m))
