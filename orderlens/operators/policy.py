@@ -117,62 +117,86 @@ def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_i
     return steps_from_copies(learner_copies(lines), params, run_id, all_steps)
 
 
+def _group_starts(runs: np.ndarray, cats: np.ndarray) -> np.ndarray:
+    """True where a row's (run, category) differs from the previous row's."""
+    starts = np.ones(len(runs), dtype=bool)
+    if len(runs) > 1:
+        same_cat = np.array([a == b for a, b in zip(cats[1:], cats[:-1])], dtype=bool)
+        starts[1:] = (runs[1:] != runs[:-1]) | ~same_cat
+    return starts
+
+
 def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.DataFrame]:
     """Apply the Q-update row by row; input sorted by (run_id, category, step).
 
     State (three doubles) is reset whenever the (run, category) pair changes
     and is carried across Arrow batches. Optional ``start_q_*`` columns give a
-    category's values before its first step here (0 when absent).
+    category's values before its first step here (0 when absent). Group
+    boundaries are found per batch with array operations; the loop itself
+    touches plain Python numbers only.
     """
-    sentinel = object()
-    current = sentinel
-    q = [0.0, 0.0, 0.0]
+    carried = None  # (run, category) of the last row seen
+    q0 = q1 = q2 = 0.0
     finals: list[tuple] = []
     for pdf in batches:
         n = len(pdf)
+        if n == 0:
+            continue
+        runs = pdf["run_id"].to_numpy()
+        cats = pdf["category"].to_numpy(dtype=object)
+        starts = _group_starts(runs, cats)
+        starts[0] = carried is None or carried != (runs[0], cats[0])
         if "start_q_keep" in pdf.columns:
-            start = pdf[["start_q_keep", "start_q_upgrade", "start_q_flag"]].fillna(0.0).to_numpy()
+            start = pdf[["start_q_keep", "start_q_upgrade", "start_q_flag"]].fillna(0.0).to_numpy().tolist()
         else:
             start = None
-        runs = pdf["run_id"].to_numpy()
-        cats = pdf["category"].to_numpy(dtype=object)
         explored = (pdf["u_explore"].to_numpy() < pdf["epsilon"].to_numpy())
-        rand_action = pdf["explore_action"].to_numpy()
-        r_keep = pdf["reward_keep"].to_numpy()
-        r_flag = pdf["reward_flag"].to_numpy()
-        alpha = pdf["alpha"].to_numpy()
-        gamma = pdf["gamma"].to_numpy()
-        actions = np.empty(n, dtype=np.int32)
-        rewards = np.empty(n, dtype=np.int64)
-        qs = np.empty((n, 3), dtype=np.float64)
+        explored_l = explored.tolist()
+        rand_action = pdf["explore_action"].to_numpy().tolist()
+        r_keep = pdf["reward_keep"].to_numpy().tolist()
+        r_flag = pdf["reward_flag"].to_numpy().tolist()
+        alpha = pdf["alpha"].to_numpy().tolist()
+        gamma = pdf["gamma"].to_numpy().tolist()
+        starts_l = starts.tolist()
+        actions = [0] * n
+        rewards = [0] * n
+        out0, out1, out2 = [0.0] * n, [0.0] * n, [0.0] * n
         for i in range(n):
-            key = (runs[i], cats[i])
-            if current is sentinel or key != current:
-                if current is not sentinel and final_only:
-                    finals.append((current[0], current[1], q[0], q[1], q[2]))
-                current = key
-                q = [0.0, 0.0, 0.0] if start is None else [float(v) for v in start[i]]
-            if explored[i]:
-                a = int(rand_action[i])
+            if starts_l[i]:
+                if final_only and carried is not None:
+                    finals.append((carried[0], carried[1], q0, q1, q2))
+                carried = (runs[i], cats[i])
+                if start is None:
+                    q0 = q1 = q2 = 0.0
+                else:
+                    q0, q1, q2 = start[i]
+            if explored_l[i]:
+                a = rand_action[i]
+            else:
+                best = max(q0, q1, q2)
+                a = 0 if q0 == best else (1 if q1 == best else 2)
+            r = r_flag[i] if a == FLAG else r_keep[i]
+            best = max(q0, q1, q2)
+            if a == 0:
+                q0 = q0 + alpha[i] * (r + gamma[i] * best - q0)
+            elif a == 1:
+                q1 = q1 + alpha[i] * (r + gamma[i] * best - q1)
             else:
-                best = max(q)
-                a = 0 if q[0] == best else (1 if q[1] == best else 2)
-            r = int(r_flag[i]) if a == FLAG else int(r_keep[i])
-            old = q[a]
-            q[a] = old + alpha[i] * (r + gamma[i] * max(q) - old)
+                q2 = q2 + alpha[i] * (r + gamma[i] * best - q2)
             actions[i] = a
             rewards[i] = r
-            qs[i, 0], qs[i, 1], qs[i, 2] = q
+            out0[i], out1[i], out2[i] = q0, q1, q2
         if not final_only:
             yield pd.DataFrame({
                 "run_id": runs, "step": pdf["step"].to_numpy(), "category": cats,
                 "epsilon": pdf["epsilon"].to_numpy(), "explored": explored,
-                "action_index": actions, "reward": rewards,
-                "q_keep": qs[:, 0], "q_upgrade": qs[:, 1], "q_flag": qs[:, 2],
+                "action_index": np.asarray(actions, dtype=np.int32),
+                "reward": np.asarray(rewards, dtype=np.int64),
+                "q_keep": out0, "q_upgrade": out1, "q_flag": out2,
             })
-    if final_only and current is not sentinel:
-        finals.append((current[0], current[1], q[0], q[1], q[2]))
     if final_only:
+        if carried is not None:
+            finals.append((carried[0], carried[1], q0, q1, q2))
         yield pd.DataFrame(finals, columns=["run_id", "category", *Q_COLUMNS])
 
 
