@@ -83,16 +83,17 @@ def learner_copies(lines: DataFrame) -> DataFrame:
 
 
 def steps_from_copies(copies: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_id: int = 0,
-                      all_steps: bool = True) -> DataFrame:
+                      all_steps: bool = True, total: int | None = None) -> DataFrame:
     """Sample and order the copies for one run, with its draws, epsilon and settings.
 
     With ``all_steps=False`` (enough for final Q-values) a run over every line
     numbers only the steps before epsilon settles at its floor, a bound set by
     the settings alone; later steps are ordered by their seeded key and use
-    the floor, so no global sort of all lines is needed.
+    the floor, so no global sort of all lines is needed. ``total`` is the
+    number of copies (counted when not given).
     """
     exact_until = None if all_steps else params.epsilon_floor_step()
-    steps = seeded_order(copies, params.seed, params.sample_size, exact_until)
+    steps = seeded_order(copies, params.seed, params.sample_size, exact_until, total)
     epsilon = F.when(F.col("step").isNull(), F.lit(float(params.epsilon_min))).otherwise(
         epsilon_at("step", params.epsilon_start, params.epsilon_min, params.epsilon_decay))
     return steps.select(
@@ -114,7 +115,7 @@ def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_i
     the exploration draw, the random action, epsilon, and the run's learning
     rate and discount.
     """
-    return steps_from_copies(learner_copies(lines), params, run_id, all_steps)
+    return steps_from_copies(learner_copies(lines), params, run_id, all_steps, total=lines.count())
 
 
 def _group_starts(runs: np.ndarray, cats: np.ndarray) -> np.ndarray:
@@ -339,9 +340,11 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     # it, and derive every run's sampled, seeded steps from it.
     ensure_checkpoint_dir(lines.sparkSession)
     copies = learner_copies(lines).checkpoint(eager=True)
+    total = lines.count()
     steps = None
     for row in settings:
-        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]), all_steps=False)
+        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]), all_steps=False,
+                                 total=total)
         steps = part if steps is None else steps.unionByName(part)
     grid = policy_grid(lines)
     run_ids = [int(r["run_id"]) for r in settings]

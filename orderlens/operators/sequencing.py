@@ -15,6 +15,8 @@ broadcast of the running offsets, never by a window over one partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,30 +106,61 @@ def number_in_order(df: DataFrame, order_cols: list[str | Column], step_col: str
             .drop("_pid", "_offset", "_rowid"))
 
 
+def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
+    """The ``k`` rows that come first by (``_key``, identity), out of ``total`` rows.
+
+    Keys are uniform 63-bit hashes, so the k-th smallest key is close to
+    ``k / total`` of the key range. Rows below a threshold that leaves room
+    for 8 standard deviations are kept and checkpointed (a few thousand rows
+    for the default sample); if fewer than ``k`` pass, the threshold widens
+    and the filter runs again. The final top-k then sorts only those rows, so
+    no task gathers every partition's local top-k.
+    """
+    order = ["_key", *ID_COLUMNS]
+    if total <= k:
+        return keyed.orderBy(*order).limit(int(k))
+    ensure_checkpoint_dir(keyed.sparkSession)
+    share = min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
+    while True:
+        bound = min((1 << 63) - 1, int(share * float(1 << 63)))
+        candidates = keyed.where(F.col("_key") < F.lit(bound)).checkpoint(eager=True)
+        if share >= 1.0 or candidates.count() >= k:
+            return candidates.orderBy(*order).limit(int(k))
+        share = min(1.0, share * 4.0)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    # Numbering window over a bounded set of rows (at most the sample size).
+    step = F.row_number().over(Window.orderBy("_key", *ID_COLUMNS)) - 1
+    return rows.withColumn("step", step.cast("bigint"))
+
+
 def seeded_order(copies: DataFrame, seed: int, limit: int | None,
-                 exact_until: int | None = None) -> DataFrame:
+                 exact_until: int | None = None, total: int | None = None) -> DataFrame:
     """Number copies 0.. in a seeded random order, keeping the first ``limit`` (all if None).
 
     The order is a uniform random permutation of all copies fixed by the seed;
     the output keeps the sort key ``_key`` and the identity columns, which
-    together give that order. Small limits use a top-n, whose result is
-    bounded by ``limit`` rows, so the numbering window runs on at most that
-    many rows. With no limit and ``exact_until`` given (and small), only the
-    first ``exact_until`` positions are numbered, through a bounded top-n that
-    is broadcast back; later rows keep a null ``step`` and are still ordered by
-    their key. Otherwise every row is numbered by a range-partitioned sort.
+    together give that order. ``total`` is the number of copies (counted here
+    when not given). Small limits take the first rows with ``first_in_order``
+    and number them with a window over at most ``limit`` rows. With no limit
+    and ``exact_until`` given (and small), only the first ``exact_until``
+    positions are numbered and broadcast back; later rows keep a null ``step``
+    and are still ordered by their key. Otherwise every row is numbered by a
+    range-partitioned sort.
     """
     keyed = copies.withColumn("_key", order_key(seed, "order", *ID_COLUMNS))
     order = ["_key", *ID_COLUMNS]
-    if limit is not None and limit <= SMALL_SAMPLE_LIMIT:
-        top = keyed.orderBy(*order).limit(int(limit))
-        step = F.row_number().over(Window.orderBy(*order)) - 1
-        return top.withColumn("step", step.cast("bigint"))
-    if limit is None and exact_until is not None and exact_until <= SMALL_SAMPLE_LIMIT:
-        head = (keyed.select(*order).orderBy(*order).limit(int(exact_until))
-                .select(*ID_COLUMNS, (F.row_number().over(Window.orderBy(*order)) - 1)
-                        .cast("bigint").alias("step")))
-        return keyed.join(F.broadcast(head), list(ID_COLUMNS), "left")
+    small_limit = limit is not None and limit <= SMALL_SAMPLE_LIMIT
+    small_head = limit is None and exact_until is not None and exact_until <= SMALL_SAMPLE_LIMIT
+    if small_limit or small_head:
+        if total is None:
+            total = copies.count()
+    if small_limit:
+        return _numbered(first_in_order(keyed, int(limit), total))
+    if small_head:
+        head = _numbered(first_in_order(keyed.select(*order), int(exact_until), total))
+        return keyed.join(F.broadcast(head.select(*ID_COLUMNS, "step")), list(ID_COLUMNS), "left")
     numbered = number_in_order(keyed, order)
     if limit is not None:
         numbered = numbered.where(F.col("step") < F.lit(int(limit)))
@@ -137,7 +170,7 @@ def seeded_order(copies: DataFrame, seed: int, limit: int | None,
 def sampled_steps(lines: DataFrame, sample_size: int | None, seed: int) -> DataFrame:
     """Identity and step of each sampled copy (every copy when ``sample_size`` is None)."""
     narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
-    return seeded_order(line_copies(narrow, {}), seed, sample_size)
+    return seeded_order(line_copies(narrow, {}), seed, sample_size, total=lines.count())
 
 
 def sample_lines(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
@@ -162,7 +195,7 @@ def number_steps(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """The sampled lines numbered 0..m-1 in seeded random order, with line id and category."""
     narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
     copies = line_copies(narrow, {"line_id": F.col("line_id"), "category": F.col("category")})
-    return seeded_order(copies, seed, n).select("step", "line_id", "category")
+    return seeded_order(copies, seed, n, total=lines.count()).select("step", "line_id", "category")
 
 
 def trailing_mean(series: DataFrame, value_col: str, window: int, step_col: str = "step",

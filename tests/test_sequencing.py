@@ -67,3 +67,12 @@ def test_copies_expand_in_chunks(spark, monkeypatch):
     grouped = spark.createDataFrame([(1, 1), (2, 4), (3, 5), (4, 11)], "k long, m long")
     got = sorted((r.k, r._copy) for r in seq.expand_copies(grouped, "m").collect())
     assert got == sorted((k, c) for k, m in [(1, 1), (2, 4), (3, 5), (4, 11)] for c in range(m))
+
+
+def test_first_in_order_widens_until_it_has_enough(spark):
+    # Keys crowded at the top of the range: the first thresholds catch nothing.
+    keyed = spark.range(0, 1000).select(
+        (F.lit(1 << 62) + F.col("id")).alias("_key"), F.col("id").alias("_id_a"),
+        F.lit(0).cast("bigint").alias("_id_b"), F.lit(0).cast("bigint").alias("_copy"))
+    first = seq.first_in_order(keyed, 10, 1000).collect()
+    assert sorted(r._id_a for r in first) == list(range(10))
