@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,10 +112,11 @@ def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
 
     Keys are uniform 63-bit hashes, so the k-th smallest key is close to
     ``k / total`` of the key range. Rows below a threshold that leaves room
-    for 8 standard deviations are kept and checkpointed (a few thousand rows
-    for the default sample); if fewer than ``k`` pass, the threshold widens
-    and the filter runs again. The final top-k then sorts only those rows, so
-    no task gathers every partition's local top-k.
+    for 8 standard deviations are kept (a few thousand rows for the default
+    sample, persisted while they are counted); if fewer than ``k`` pass, the
+    threshold widens and the filter runs again. The top-k of the candidates is
+    then checkpointed and the candidates released, so no task gathers every
+    partition's local top-k and nothing stays cached.
     """
     order = ["_key", *ID_COLUMNS]
     if total <= k:
@@ -123,9 +125,12 @@ def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
     share = min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
     while True:
         bound = min((1 << 63) - 1, int(share * float(1 << 63)))
-        candidates = keyed.where(F.col("_key") < F.lit(bound)).checkpoint(eager=True)
-        if share >= 1.0 or candidates.count() >= k:
-            return candidates.orderBy(*order).limit(int(k))
+        candidates = keyed.where(F.col("_key") < F.lit(bound)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if share >= 1.0 or candidates.count() >= k:
+                return candidates.orderBy(*order).limit(int(k)).checkpoint(eager=True)
+        finally:
+            candidates.unpersist()
         share = min(1.0, share * 4.0)
 
 
