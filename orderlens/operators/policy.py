@@ -30,6 +30,7 @@ from orderlens.functions.columns import (
     action_name,
     best_action,
     epsilon_at,
+    order_key,
     reward_flag,
     reward_keep,
     unit_draw,
@@ -37,6 +38,8 @@ from orderlens.functions.columns import (
 from orderlens.operators.sequencing import (
     ID_COLUMNS,
     IDENTITY_COLUMNS,
+    SMALL_SAMPLE_LIMIT,
+    first_in_order_many,
     line_copies,
     seeded_order,
     trailing_mean,
@@ -94,6 +97,11 @@ def steps_from_copies(copies: DataFrame, params: PolicyParams = DEFAULT_POLICY,
     """
     exact_until = None if all_steps else params.epsilon_floor_step()
     steps = seeded_order(copies, params.seed, params.sample_size, exact_until, total)
+    return _with_run_columns(steps, params, run_id)
+
+
+def _with_run_columns(steps: DataFrame, params: PolicyParams, run_id: int) -> DataFrame:
+    """Step table of one run: draws, epsilon (the floor where no step number) and settings."""
     epsilon = F.when(F.col("step").isNull(), F.lit(float(params.epsilon_min))).otherwise(
         epsilon_at("step", params.epsilon_start, params.epsilon_min, params.epsilon_decay))
     return steps.select(
@@ -341,10 +349,27 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(lines.sparkSession)
     copies = learner_copies(lines).checkpoint(eager=True)
     total = lines.count()
-    steps = None
+    parts, shared = [], []
     for row in settings:
-        part = steps_from_copies(copies, params_from_row(row), run_id=int(row["run_id"]), all_steps=False,
-                                 total=total)
+        params, run_id = params_from_row(row), int(row["run_id"])
+        head = params.epsilon_floor_step() if params.sample_size is None else None
+        if params.sample_size is not None and params.sample_size <= SMALL_SAMPLE_LIMIT:
+            shared.append((run_id, params, params.sample_size, False))
+        elif head is not None and head <= SMALL_SAMPLE_LIMIT:
+            shared.append((run_id, params, head, True))
+        else:
+            parts.append(steps_from_copies(copies, params, run_id, all_steps=False, total=total))
+    if shared:
+        # One pass over the copies picks every sampled run's first rows.
+        firsts = first_in_order_many(copies, [(r, p.seed, k) for r, p, k, _ in shared], total)
+        for run_id, params, _, is_head in shared:
+            mine = firsts.where(F.col("run_id") == F.lit(run_id)).drop("run_id")
+            if is_head:
+                keyed = copies.withColumn("_key", order_key(params.seed, "order", *ID_COLUMNS))
+                mine = keyed.join(F.broadcast(mine.select(*ID_COLUMNS, "step")), list(ID_COLUMNS), "left")
+            parts.append(_with_run_columns(mine, params, run_id))
+    steps = None
+    for part in parts:
         steps = part if steps is None else steps.unionByName(part)
     grid = policy_grid(lines)
     run_ids = [int(r["run_id"]) for r in settings]

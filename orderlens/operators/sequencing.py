@@ -134,6 +134,54 @@ def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
         share = min(1.0, share * 4.0)
 
 
+def _key_bound(k: int, total: int) -> int:
+    """Key threshold expected to let about k + 8 sqrt(k) + 64 of ``total`` rows through."""
+    share = 1.0 if total <= k else min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
+    return min((1 << 63) - 1, int(share * float(1 << 63)))
+
+
+def first_in_order_many(copies: DataFrame, runs: list[tuple[int, int, int]], total: int) -> DataFrame:
+    """The first ``k`` copies in each run's seeded order, for many runs in one pass.
+
+    ``runs`` holds (run_id, seed, k). Every copy computes each run's key once
+    and is kept for the runs whose threshold it passes, so the copy table is
+    read once for all runs. Candidates are persisted while counted per run;
+    each run's candidates (a bounded set) are numbered by a window partitioned
+    by run and the first k are checkpointed. A run whose threshold let too few
+    rows through is redone alone with a widening threshold. Returns run_id,
+    the copy columns, ``_key`` and ``step``.
+    """
+    need = {int(run_id): min(int(k), total) for run_id, _, k in runs}
+    entries = [
+        F.struct(F.lit(int(run_id)).cast("bigint").alias("run_id"),
+                 order_key(seed, "order", *ID_COLUMNS).alias("_key"),
+                 (order_key(seed, "order", *ID_COLUMNS) < F.lit(_key_bound(int(k), total))).alias("keep"))
+        for run_id, seed, k in runs
+    ]
+    ensure_checkpoint_dir(copies.sparkSession)
+    candidates = (copies.select(*copies.columns, F.explode(F.filter(F.array(*entries), lambda e: e["keep"]))
+                                .alias("_e"))
+                  .select(F.col("_e.run_id").alias("run_id"), F.col("_e._key").alias("_key"), *copies.columns)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        counts = {int(r["run_id"]): int(r["count"]) for r in candidates.groupBy("run_id").count().collect()}
+        short = [run_id for run_id, k in need.items() if counts.get(run_id, 0) < k]
+        limits = F.create_map(*[x for run_id, k in need.items() for x in (F.lit(run_id), F.lit(k))])
+        rank = F.row_number().over(Window.partitionBy("run_id").orderBy("_key", *ID_COLUMNS)) - 1
+        firsts = (candidates.where(~F.col("run_id").isin(short)) if short else candidates) \
+            .withColumn("step", rank.cast("bigint")) \
+            .where(F.col("step") < F.element_at(limits, F.col("run_id"))) \
+            .checkpoint(eager=True)
+    finally:
+        candidates.unpersist()
+    seeds = {int(run_id): seed for run_id, seed, _ in runs}
+    for run_id in short:
+        keyed = copies.withColumn("_key", order_key(seeds[run_id], "order", *ID_COLUMNS))
+        alone = _numbered(first_in_order(keyed, need[run_id], total))
+        firsts = firsts.unionByName(alone.withColumn("run_id", F.lit(run_id).cast("bigint")))
+    return firsts
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     # Numbering window over a bounded set of rows (at most the sample size).
     step = F.row_number().over(Window.orderBy("_key", *ID_COLUMNS)) - 1

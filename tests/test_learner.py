@@ -127,3 +127,16 @@ def test_epsilon_never_rises_after_step_one(spark):
     for _, g in eps.groupby("run_id"):
         tail = g["epsilon"].to_numpy()[1:]
         assert (tail[1:] <= tail[:-1] + 1e-15).all()
+
+
+def test_sweep_equals_one_run_at_a_time(spark):
+    lines = load_lines(spark, f"{tables('odd')}/order_lines.parquet")
+    runs = spark.read.parquet(f"{tables('odd')}/policy_runs.parquet")
+    sweep = {(r.run_id, r.category): (r.q_keep, r.q_upgrade, r.q_flag, r.best_action)
+             for r in pol.policy_sweep(lines, runs).collect()}
+    for row in runs.collect():
+        alone = pol.with_best_action(pol.learn_policy(lines, pol.params_from_row(row))).collect()
+        for r in alone:
+            got = sweep[(row.run_id, r.category)]
+            assert got[:3] == pytest.approx((r.q_keep, r.q_upgrade, r.q_flag), rel=1e-12, abs=1e-12)
+            assert got[3] == r.best_action
