@@ -301,20 +301,32 @@ def choose_actions(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> D
         "step", "category", "epsilon", "explored", "action")
 
 
+# Largest number of learner settings swept in one job.
+MAX_SWEEP_RUNS = 1000
+
+# Generated steps per partition of the epsilon schedule.
+STEPS_PER_PARTITION = 4_000_000
+
+
 def epsilon_schedule(runs: DataFrame, line_count: int) -> DataFrame:
     """Exploration rate at steps 0..N-1 of every run, N = min(lines, sample_size).
 
-    Steps are generated by a distributed range and matched to runs by a
-    broadcast range condition; the runs table is a small settings table.
+    Steps are generated by a distributed range (sized by steps per partition)
+    and matched to runs by a range condition; the settings table is broadcast
+    when it holds at most ``MAX_SWEEP_RUNS`` rows.
     """
     steps_of = F.when(F.col("sample_size").isNull(), F.lit(int(line_count))).otherwise(
         F.least(F.col("sample_size"), F.lit(int(line_count))))
     settings = runs.select("run_id", "epsilon_start", "epsilon_min", "epsilon_decay",
                            steps_of.alias("_steps"))
-    longest = settings.agg(F.max("_steps")).first()[0] or 0
+    summary = settings.agg(F.max("_steps"), F.count(F.lit(1))).first()
+    longest, run_count = int(summary[0] or 0), int(summary[1])
     spark = runs.sparkSession
-    steps = spark.range(0, int(longest)).withColumnRenamed("id", "step")
-    joined = steps.join(F.broadcast(settings), F.col("step") < F.col("_steps"), "inner")
+    partitions = max(spark.sparkContext.defaultParallelism, -(-longest // STEPS_PER_PARTITION))
+    steps = spark.range(0, longest, 1, partitions).withColumnRenamed("id", "step")
+    if run_count <= MAX_SWEEP_RUNS:
+        settings = F.broadcast(settings)
+    joined = steps.join(settings, F.col("step") < F.col("_steps"), "inner")
     return joined.select(
         "run_id", "step",
         epsilon_at("step", F.col("epsilon_start"), F.col("epsilon_min"), F.col("epsilon_decay")).alias("epsilon"))
@@ -330,9 +342,6 @@ def params_from_row(row) -> PolicyParams:
         seed=int(row["seed"]))
 
 
-# Largest number of learner settings swept in one job.
-MAX_SWEEP_RUNS = 1000
-
 
 def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """One learned policy per stored setting, with the recommended action per category.
