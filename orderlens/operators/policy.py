@@ -17,6 +17,7 @@ preference is noise of the exploration draws.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,7 +45,7 @@ from orderlens.operators.sequencing import (
     seeded_order,
     trailing_mean,
 )
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.session import checkpoint_root, ensure_checkpoint_dir
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 STEP_SCHEMA = (
@@ -231,11 +232,62 @@ def run_updates(steps: DataFrame) -> DataFrame:
     return out.withColumn("action", action_name("action_index"))
 
 
-def final_values(steps: DataFrame) -> DataFrame:
-    """Per (run, category) that took a step: the Q-values after its last step."""
+def final_values(steps: DataFrame, longest_run: int | None = None) -> DataFrame:
+    """Per (run, category) that took a step: the Q-values after its last step.
+
+    ``longest_run`` is the step count of the longest run, when known. Runs
+    longer than ``SEGMENT_STEPS`` are scanned in key-range segments (see
+    ``final_values_in_segments``); shorter ones in a single pass.
+    """
+    if longest_run is not None and longest_run > SEGMENT_STEPS and "_key" in steps.columns:
+        segments = -(-longest_run // SEGMENT_STEPS)
+        work_dir = f"{checkpoint_root(steps.sparkSession).rstrip('/')}/learner-{uuid.uuid4().hex[:12]}"
+        return final_values_in_segments(steps, segments, work_dir)
     return _partitioned(steps).mapInPandas(_scan_final, FINAL_SCHEMA)
 
 
+# Steps per segment when a long run is scanned in segments.
+SEGMENT_STEPS = 100_000_000
+
+
+def final_values_in_segments(steps: DataFrame, segments: int, work_dir: str) -> DataFrame:
+    """Final Q-values of long runs, scanned segment by segment with stored state.
+
+    A category's steps must be applied in order, so its work cannot be split
+    across tasks at once. Instead the key range (uniform hash keys, so equal
+    widths hold equal step counts) is cut into ``segments`` consecutive
+    slices; the steps are written once, partitioned by slice; and each slice
+    is scanned for all (run, category) pairs in parallel, starting from the
+    Q-values written after the previous slice. Every task then handles a
+    bounded part of even the largest category, sorts stay per slice, and a
+    lost executor costs one slice rather than the whole run.
+    """
+    spark = steps.sparkSession
+    width = float(1 << 63) / segments
+    segment = F.least(F.floor(F.col("_key").cast("double") / F.lit(width)).cast("int"), F.lit(segments - 1))
+    steps.withColumn("_segment", segment).write.mode("overwrite").partitionBy("_segment") \
+        .parquet(f"{work_dir}/steps")
+    stored = spark.read.parquet(f"{work_dir}/steps")
+    state = None
+    for index in range(segments):
+        part = stored.where(F.col("_segment") == F.lit(index)).drop("_segment")
+        if state is not None:
+            start = state.select(F.col("run_id").alias("_r"), F.col("category").alias("_c"),
+                                 *[F.col(c).alias(f"start_{c}") for c in Q_COLUMNS])
+            cond = (part["run_id"] == start["_r"]) & part["category"].eqNullSafe(start["_c"])
+            part = part.join(start, cond, "left").drop("_r", "_c")
+        finals = _partitioned(part).mapInPandas(_scan_final, FINAL_SCHEMA)
+        if state is not None:
+            untouched = state.join(finals.select(F.col("run_id").alias("_r"), F.col("category").alias("_c")),
+                                   (state["run_id"] == F.col("_r")) & state["category"].eqNullSafe(F.col("_c")),
+                                   "left_anti")
+            finals = untouched.unionByName(finals)
+        path = f"{work_dir}/state-{index}"
+        finals.write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
+    return state
+
+
 def policy_grid(lines: DataFrame) -> DataFrame:
     """Zero Q-values for every category of the whole input, null included."""
     return lines.select("category").distinct().select(
@@ -254,15 +306,18 @@ def _fill_grid(grid: DataFrame, finals: DataFrame, keys: list[str]) -> DataFrame
         *keys, *[F.coalesce(F.col(f"_f_{c}"), grid[c]).alias(c) for c in Q_COLUMNS])
 
 
-def policy_from_steps(lines: DataFrame, steps: DataFrame) -> DataFrame:
+def policy_from_steps(lines: DataFrame, steps: DataFrame, step_count: int | None = None) -> DataFrame:
     """Final Q-table from a step table: every category of ``lines``, untried ones at 0."""
-    finals = final_values(steps).drop("run_id")
+    finals = final_values(steps, step_count).drop("run_id")
     return _fill_grid(policy_grid(lines), finals, ["category"])
 
 
 def learn_policy(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> DataFrame:
     """Final Q-table: one row per category of the whole input (null included)."""
-    return policy_from_steps(lines, learner_steps(lines, params, all_steps=False))
+    total = lines.count()
+    steps = steps_from_copies(learner_copies(lines), params, all_steps=False, total=total)
+    step_count = total if params.sample_size is None else min(total, params.sample_size)
+    return policy_from_steps(lines, steps, step_count)
 
 
 def with_best_action(policy: DataFrame, name: str = "best_action") -> DataFrame:
@@ -386,7 +441,9 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     if steps is None:
         finals = grid.where(F.lit(False)).select("run_id", "category", *Q_COLUMNS)
     else:
-        finals = final_values(steps)
+        longest = max(total if p.sample_size is None else min(total, p.sample_size)
+                      for p in (params_from_row(r) for r in settings))
+        finals = final_values(steps, longest)
     table = _fill_grid(grid.select("run_id", "category", *Q_COLUMNS), finals, ["run_id", "category"])
     return with_best_action(table)
 

@@ -140,3 +140,16 @@ def test_sweep_equals_one_run_at_a_time(spark):
             got = sweep[(row.run_id, r.category)]
             assert got[:3] == pytest.approx((r.q_keep, r.q_upgrade, r.q_flag), rel=1e-12, abs=1e-12)
             assert got[3] == r.best_action
+
+
+def test_segmented_scan_equals_single_pass(spark, monkeypatch):
+    lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
+    params = PolicyParams(sample_size=None)
+    single = sorted(pol.learn_policy(lines, params).collect(), key=repr)
+    monkeypatch.setattr(pol, "SEGMENT_STEPS", 5000)
+    segmented = sorted(pol.learn_policy(lines, params).collect(), key=repr)
+    assert len(single) == len(segmented)
+    for a, b in zip(single, segmented):
+        assert a.category == b.category
+        assert (a.q_keep, a.q_upgrade, a.q_flag) == pytest.approx((b.q_keep, b.q_upgrade, b.q_flag),
+                                                                   rel=1e-12, abs=1e-12)
