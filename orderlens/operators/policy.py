@@ -345,9 +345,8 @@ def training_log(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> Dat
 def learning_curves(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY,
                     window: int = REWARD_WINDOW) -> DataFrame:
     """Per step: epsilon and the trailing ``window``-step mean reward."""
-    log = training_log(lines, params)
-    avg = trailing_mean(log.select("step", "reward"), "reward", window)
-    return log.select("step", "epsilon").join(avg, "step").select("step", "epsilon", "reward_avg")
+    log = training_log(lines, params).select("step", "reward", "epsilon")
+    return trailing_mean(log, "reward", window, carry=("epsilon",)).select("step", "epsilon", "reward_avg")
 
 
 def choose_actions(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> DataFrame:

@@ -252,27 +252,29 @@ def number_steps(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
 
 
 def trailing_mean(series: DataFrame, value_col: str, window: int, step_col: str = "step",
-                  out_col: str = "reward_avg") -> DataFrame:
+                  out_col: str = "reward_avg", carry: tuple[str, ...] = ()) -> DataFrame:
     """Mean of ``value_col`` over steps max(0, s - window + 1)..s for dense steps.
 
     Steps are cut into blocks of at least ``window`` rows; the last
     ``window - 1`` rows of each block are copied into the next, each block is
     averaged with a bounded row frame, and the copies are dropped. The result
     equals a window over the whole series without putting it in one partition.
+    ``carry`` names columns passed through for each step.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     block = max(TRAILING_BLOCK_ROWS, window)
     step = F.col(step_col)
     block_of = F.floor(step / F.lit(block)).cast("bigint")
-    own = series.select(step, F.col(value_col), block_of.alias("_block"), F.lit(False).alias("_dup"))
+    own = series.select(step, F.col(value_col), *carry, block_of.alias("_block"), F.lit(False).alias("_dup"))
     carried = (series.where((step % F.lit(block)) >= F.lit(block - (window - 1)))
-               .select(step, F.col(value_col), (block_of + 1).alias("_block"), F.lit(True).alias("_dup")))
+               .select(step, F.col(value_col), *carry, (block_of + 1).alias("_block"),
+                       F.lit(True).alias("_dup")))
     frame = Window.partitionBy("_block").orderBy(step_col).rowsBetween(-(window - 1), 0)
     return (own.unionByName(carried)
             .withColumn(out_col, F.avg(F.col(value_col).cast("double")).over(frame))
             .where(~F.col("_dup"))
-            .select(step_col, out_col))
+            .select(step_col, *carry, out_col))
 
 
 # Reference SQL (DuckDB) for tests: the trailing 200-step mean of the

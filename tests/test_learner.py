@@ -153,3 +153,15 @@ def test_segmented_scan_equals_single_pass(spark, monkeypatch):
         assert a.category == b.category
         assert (a.q_keep, a.q_upgrade, a.q_flag) == pytest.approx((b.q_keep, b.q_upgrade, b.q_flag),
                                                                    rel=1e-12, abs=1e-12)
+
+
+def test_learning_curves_match_rolling_mean_of_the_log(spark):
+    lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
+    curves = pol.learning_curves(lines).toPandas().sort_values("step").reset_index(drop=True)
+    log = pol.training_log(lines).toPandas().sort_values("step").reset_index(drop=True)
+    assert list(curves["step"]) == list(range(5000)) == list(log["step"])
+    expected = log["reward"].rolling(200, min_periods=1).mean()
+    assert curves["reward_avg"].to_numpy() == pytest.approx(expected.to_numpy())
+    eps = [1.0] + [max(0.05, 0.999 ** s) for s in range(1, 5000)]
+    assert curves["epsilon"].to_numpy() == pytest.approx(eps)
+    assert curves["reward_avg"].between(-70, 60).all()
