@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import CANCELED, SUSPECTED_FRAUD
 from orderlens.functions.columns import is_status, line_revenue_loss, month_key, month_label
+from orderlens.functions.frames import computed_once
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 KPI_COLUMNS = (
@@ -134,11 +135,14 @@ def status_rate(lines: DataFrame, status: str = CANCELED) -> DataFrame:
 
 def category_monthly_kpis(lines: DataFrame) -> DataFrame:
     """The KPI table per (category, order month), for lines with both."""
-    grouped = (lines.where(F.col("category").isNotNull() & F.col("order_ts").isNotNull())
-               .groupBy("category", month_key("order_ts").alias("_month"))
-               .agg(*_kpi_aggs()))
-    return grouped.select("category", month_label("_month").alias("month"),
-                          *[c for c in grouped.columns if c not in ("category", "_month")])
+    # The null-date group is dropped after aggregating so each date is parsed once.
+    keep = [c for c in lines.columns if c != "order_ts"]
+    dated = computed_once(lines.where(F.col("category").isNotNull())
+                          .withColumn("_month", month_key("order_ts")), keep, ["_month"])
+    grouped = dated.groupBy("category", "_month").agg(*_kpi_aggs())
+    return (grouped.where(F.col("_month").isNotNull())
+            .select("category", month_label("_month").alias("month"),
+                    *[c for c in grouped.columns if c not in ("category", "_month")]))
 
 
 def category_status_counts(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import MISSING_TOKENS
+from orderlens.functions.frames import computed_once
 from orderlens.sources.orders import BOUND_LINES_CTE, _sql_tokens, bind_order_schema
 
 
@@ -30,10 +31,11 @@ def validate_order_lines(raw: DataFrame) -> DataFrame:
     ]
     issues = F.filter(F.array(*[F.when(test, F.lit(code)) for code, test in checks]),
                       lambda x: x.isNotNull())
-    # Copies of a line are identical, so a distinct keeps one row per line id.
-    return (lines.select("line_id", F.array_sort(issues).alias("issues"))
-            .where(F.size("issues") > 0)
-            .distinct())
+    # Issues are computed once per row (dates parsed once), then lines without
+    # any are dropped; copies of a line are identical, so a distinct keeps one.
+    listed = computed_once(lines.select("line_id", F.array_sort(issues).alias("issues")),
+                           ["line_id"], ["issues"])
+    return listed.where(F.size("issues") > 0).distinct()
 
 
 # Reference SQL (DuckDB) for tests, over view ``order_lines``.

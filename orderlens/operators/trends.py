@@ -6,17 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import month_key, month_label
+from orderlens.functions.frames import computed_once
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 from orderlens.operators.kpis import late_delivery_rate_agg, total_orders_agg
 
 
+def with_month_key(lines: DataFrame) -> DataFrame:
+    """Lines with ``_month`` (yyyymm of the order date, null if none) in place of the date.
+
+    The key goes through ``computed_once`` so the date is parsed once per row.
+    """
+    keep = [c for c in lines.columns if c != "order_ts"]
+    return computed_once(lines.withColumn("_month", month_key("order_ts")), keep, ["_month"])
+
+
 def _by_month(lines: DataFrame, *aggs) -> DataFrame:
     # Lines with an unreadable or missing date are left out; a null category still counts.
     # Grouped on an integer month key; the text label is made once per month.
-    grouped = (lines.where(F.col("order_ts").isNotNull())
-               .groupBy(month_key("order_ts").alias("_month")).agg(*aggs))
-    return grouped.select(month_label("_month").alias("month"),
-                          *[c for c in grouped.columns if c != "_month"])
+    # The null-date group is dropped after aggregating, so each date is parsed
+    # once (a filter before would parse it again).
+    grouped = with_month_key(lines).groupBy("_month").agg(*aggs)
+    return (grouped.where(F.col("_month").isNotNull())
+            .select(month_label("_month").alias("month"), *[c for c in grouped.columns if c != "_month"]))
 
 
 def monthly_late_rate(lines: DataFrame) -> DataFrame:

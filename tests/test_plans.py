@@ -48,3 +48,16 @@ def test_threshold_sets_are_broadcast(spark):
     df.collect()
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan, plan
+
+
+@pytest.mark.parametrize("name", ["read_orders_csv", "rejected_uploads", "load_order_uploads"])
+def test_each_upload_is_split_into_records_once(spark, name):
+    df = getattr(jobs, name)(spark, tables("sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("name", ["monthly_trend", "category_monthly_kpis", "validate_order_lines",
+                                  "monthly_orders", "order_month"])
+def test_each_order_date_is_parsed_once(spark, name):
+    plan = getattr(jobs, name)(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_make_timestamp_ntz") == 3  # one per date layout
