@@ -31,7 +31,10 @@ def available_jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     choices = available_jobs()
+    listing = "\n".join(f"  {name:<26} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}"
+                        for name, fn in sorted(choices.items()))
     parser = argparse.ArgumentParser(prog="python -m orderlens", description=__doc__,
+                                     epilog="jobs:\n" + listing,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(choices))
     parser.add_argument("tables_dir", help="folder with order_lines.parquet and the other tables")

@@ -29,6 +29,7 @@ from orderlens.sources import uploads as up
 
 
 def table(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -48,27 +49,33 @@ def _output_dir(spark: SparkSession, name: str) -> str:
 
 
 def bind_order_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order lines as canonical typed lines (tokens and NaN to null, dates parsed)."""
     return _lines(spark, tables_dir)
 
 
 def parse_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct order-date text with the timestamp it reads as (null if unreadable)."""
     return src.parse_order_dates(_raw(spark, tables_dir))
 
 
 def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per line id: repeated landings of a line dropped."""
     return src.dedupe_order_lines(_raw(spark, tables_dir))
 
 
 def order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar month (yyyy-MM) of each line's order date."""
     lines = _lines(spark, tables_dir)
     return lines.select("line_id", month_of("order_ts").alias("order_month")).distinct()
 
 
 def line_revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales at late-delivery risk on each line."""
     return kp.line_revenue_loss_by_line(_lines(spark, tables_dir))
 
 
 def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with missing or unreadable fields, with every problem on each."""
     return quality.validate_order_lines(_raw(spark, tables_dir))
 
 
@@ -76,58 +83,72 @@ def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: distinct orders, late, cancellation and fraud rates, lead time, order value, revenue loss."""
     return kp.category_kpis(_lines(spark, tables_dir))
 
 
 def total_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per category."""
     return kp.total_orders(_lines(spark, tables_dir))
 
 
 def total_orders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct orders per category (HyperLogLog, within 5%)."""
     return kp.total_orders_approx(_lines(spark, tables_dir))
 
 
 def late_delivery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of each category's lines at late-delivery risk."""
     return kp.late_delivery_rate(_lines(spark, tables_dir))
 
 
 def avg_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean scheduled shipping days per category."""
     return kp.avg_lead_time(_lines(spark, tables_dir))
 
 
 def avg_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sales per line in each category."""
     return kp.avg_order_value(_lines(spark, tables_dir))
 
 
 def cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of each category's lines that are CANCELED."""
     return kp.cancellation_rate(_lines(spark, tables_dir))
 
 
 def fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of each category's lines that are SUSPECTED_FRAUD."""
     return kp.fraud_rate(_lines(spark, tables_dir))
 
 
 def revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales at late-delivery risk summed per category."""
     return kp.revenue_loss(_lines(spark, tables_dir))
 
 
 def status_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraction of each category's lines that are CANCELED."""
     return kp.status_rate(_lines(spark, tables_dir))
 
 
 def category_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category KPIs per calendar month of order date."""
     return kp.category_monthly_kpis(_lines(spark, tables_dir))
 
 
 def category_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per (category, status) with each status's share of the category."""
     return kp.category_status_counts(_lines(spark, tables_dir))
 
 
 def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct category, null included: the learner's states."""
     return kp.distinct_categories(_lines(spark, tables_dir))
 
 
 def format_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category KPIs as display text (12.34%, 2.50, $1,234.50)."""
     return rec.format_kpi_report(kp.category_kpis(_lines(spark, tables_dir)))
 
 
@@ -135,26 +156,32 @@ def format_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of lines at late-delivery risk per order month."""
     return tr.monthly_late_rate(_lines(spark, tables_dir))
 
 
 def monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per order month."""
     return tr.monthly_orders(_lines(spark, tables_dir))
 
 
 def monthly_orders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct orders per order month (within 5%)."""
     return tr.monthly_orders_approx(_lines(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rate and distinct orders per order month, in month order."""
     return tr.monthly_trend(_lines(spark, tables_dir))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per order status, most frequent first."""
     return tr.status_counts(_lines(spark, tables_dir))
 
 
 def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per order status with each status's percent of all lines with a status."""
     return tr.status_share(_lines(spark, tables_dir))
 
 
@@ -162,22 +189,27 @@ def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows of categories that breach a default threshold."""
     return bn.bottlenecks(kp.category_kpis(_lines(spark, tables_dir)))
 
 
 def bottleneck_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every category, which of the four threshold tests it fails."""
     return bn.bottleneck_reasons(kp.category_kpis(_lines(spark, tables_dir)))
 
 
 def has_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: whether any category breaches a threshold, and how many do."""
     return bn.has_bottlenecks(kp.category_kpis(_lines(spark, tables_dir)))
 
 
 def rank_by_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged categories ranked by revenue loss, largest first."""
     return bn.rank_by_loss(bn.bottlenecks(kp.category_kpis(_lines(spark, tables_dir))))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged categories under every stored threshold set."""
     sets = spark.read.parquet(table(tables_dir, "threshold_sets"))
     return bn.threshold_sweep(kp.category_kpis(_lines(spark, tables_dir)), sets)
 
@@ -186,40 +218,49 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded uniform sample of 5,000 lines without replacement."""
     return seq.sample_lines(_lines(spark, tables_dir), DEFAULT_POLICY.sample_size, DEFAULT_POLICY.seed)
 
 
 def number_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sampled lines numbered in seeded random order: the learner's steps."""
     return seq.number_steps(_lines(spark, tables_dir), DEFAULT_POLICY.sample_size, DEFAULT_POLICY.seed)
 
 
 def score_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reward of each line under each of the three actions."""
     return pol.score_rewards(_lines(spark, tables_dir))
 
 
 def epsilon_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploration rate at every step of every stored learner setting."""
     runs = spark.read.parquet(table(tables_dir, "policy_runs"))
     line_count = _raw(spark, tables_dir).count()
     return pol.epsilon_schedule(runs, line_count)
 
 
 def policy_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero Q-values for every category: the learner's starting table."""
     return pol.policy_grid(_lines(spark, tables_dir))
 
 
 def choose_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The epsilon-greedy action at every learner step."""
     return pol.choose_actions(_lines(spark, tables_dir))
 
 
 def q_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category's Q-values after every learner step."""
     return pol.q_updates(_lines(spark, tables_dir))
 
 
 def training_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reward, exploration rate and updated value at every learner step."""
     return pol.training_log(_lines(spark, tables_dir))
 
 
 def learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploration rate and trailing 200-step mean reward per step."""
     return pol.learning_curves(_lines(spark, tables_dir))
 
 
@@ -234,31 +275,38 @@ def reward_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learn_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category Q-values learned from a 5,000-line seeded sample."""
     return pol.learn_policy(_lines(spark, tables_dir))
 
 
 def learn_policy_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category Q-values learned from every line."""
     return pol.learn_policy(_lines(spark, tables_dir), PolicyParams(sample_size=None))
 
 
 def best_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned Q-values with each category's recommended action."""
     return pol.with_best_action(pol.learn_policy(_lines(spark, tables_dir)))
 
 
 def policy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One learned policy and recommended action per stored learner setting."""
     runs = spark.read.parquet(table(tables_dir, "policy_runs"))
     return pol.policy_sweep(_lines(spark, tables_dir), runs)
 
 
 def bottleneck_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned Q-values of the flagged categories."""
     return rec.bottleneck_policy(_lines(spark, tables_dir))
 
 
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged categories with the learned best action, largest revenue loss first."""
     return rec.recommend(_lines(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six dashboard tables (replacing earlier versions) and report rows written."""
     return dash.dashboard_refresh(_lines(spark, tables_dir), out_dir or _output_dir(spark, "dashboard"))
 
 
@@ -270,14 +318,17 @@ def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_orders_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text fields of every record of every uploaded CSV export."""
     return up.read_orders_csv(_uploads(spark, tables_dir))
 
 
 def rejected_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded files rejected as a whole, with each reason."""
     return up.rejected_uploads(_uploads(spark, tables_dir))
 
 
 def load_order_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order lines from the accepted uploaded files."""
     return up.load_order_uploads(_uploads(spark, tables_dir))
 
 
