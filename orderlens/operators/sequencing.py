@@ -107,6 +107,21 @@ def number_in_order(df: DataFrame, order_cols: list[str | Column], step_col: str
             .drop("_pid", "_offset", "_rowid"))
 
 
+def _key_share(k: int, total: int) -> float:
+    """Share of the key range expected to hold about k + 8 sqrt(k) + 64 of ``total`` rows."""
+    return 1.0 if total <= k else min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
+
+
+def _key_bound_for_share(share: float) -> int:
+    return min((1 << 63) - 1, int(share * float(1 << 63)))
+
+
+def _below_bound(key: Column, k: int, total: int) -> Column:
+    """Whether a key falls in the share of the range kept for a top-k; every key when it is all."""
+    share = _key_share(k, total)
+    return F.lit(True) if share >= 1.0 else key < F.lit(_key_bound_for_share(share))
+
+
 def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
     """The ``k`` rows that come first by (``_key``, identity), out of ``total`` rows.
 
@@ -122,10 +137,10 @@ def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
     if total <= k:
         return keyed.orderBy(*order).limit(int(k))
     ensure_checkpoint_dir(keyed.sparkSession)
-    share = min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
+    share = _key_share(k, total)
     while True:
-        bound = min((1 << 63) - 1, int(share * float(1 << 63)))
-        candidates = keyed.where(F.col("_key") < F.lit(bound)).persist(StorageLevel.MEMORY_AND_DISK)
+        below = F.col("_key") < F.lit(_key_bound_for_share(share)) if share < 1.0 else F.lit(True)
+        candidates = keyed.where(below).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if share >= 1.0 or candidates.count() >= k:
                 return candidates.orderBy(*order).limit(int(k)).checkpoint(eager=True)
@@ -134,12 +149,6 @@ def first_in_order(keyed: DataFrame, k: int, total: int) -> DataFrame:
         share = min(1.0, share * 4.0)
 
 
-def _key_bound(k: int, total: int) -> int:
-    """Key threshold expected to let about k + 8 sqrt(k) + 64 of ``total`` rows through."""
-    share = 1.0 if total <= k else min(1.0, (k + 8.0 * math.sqrt(k) + 64.0) / total)
-    return min((1 << 63) - 1, int(share * float(1 << 63)))
-
-
 def first_in_order_many(copies: DataFrame, runs: list[tuple[int, int, int]], total: int) -> DataFrame:
     """The first ``k`` copies in each run's seeded order, for many runs in one pass.
 
@@ -155,7 +164,7 @@ def first_in_order_many(copies: DataFrame, runs: list[tuple[int, int, int]], tot
     entries = [
         F.struct(F.lit(int(run_id)).cast("bigint").alias("run_id"),
                  order_key(seed, "order", *ID_COLUMNS).alias("_key"),
-                 (order_key(seed, "order", *ID_COLUMNS) < F.lit(_key_bound(int(k), total))).alias("keep"))
+                 _below_bound(order_key(seed, "order", *ID_COLUMNS), int(k), total).alias("keep"))
         for run_id, seed, k in runs
     ]
     ensure_checkpoint_dir(copies.sparkSession)
