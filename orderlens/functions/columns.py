@@ -38,15 +38,20 @@ def null_if_nan(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
-def _fields_slash_layout(c: Column) -> list[Column]:
-    # M/d/yyyy H:mm -> year, month, day, hour, minute, second
-    date, time = F.substring_index(c, " ", 1), F.substring_index(c, " ", -1)
-    return [F.substring_index(date, "/", -1), F.substring_index(date, "/", 1),
-            F.substring_index(F.substring_index(date, "/", 2), "/", -1),
-            F.substring_index(time, ":", 1), F.substring_index(time, ":", -1), F.lit("0")]
+def _slash_fields(c: Column, day_first: bool, with_time: bool) -> list[Column]:
+    # M/d/yyyy[ H:mm] or d/M/yyyy[ H:mm] -> year, month, day, hour, minute, second
+    date = F.substring_index(c, " ", 1)
+    first = F.substring_index(date, "/", 1)
+    second = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
+    month, day = (second, first) if day_first else (first, second)
+    fields = [F.substring_index(date, "/", -1), month, day]
+    if not with_time:
+        return fields + [F.lit("0")] * 3
+    time = F.substring_index(c, " ", -1)
+    return fields + [F.substring_index(time, ":", 1), F.substring_index(time, ":", -1), F.lit("0")]
 
 
-def _fields_iso_layout(c: Column, with_time: bool) -> list[Column]:
+def _iso_fields(c: Column, with_time: bool) -> list[Column]:
     # yyyy-MM-dd[ HH:mm:ss] -> year, month, day, hour, minute, second
     date = F.substring_index(c, " ", 1)
     fields = [F.substring_index(date, "-", 1), F.substring_index(F.substring_index(date, "-", 2), "-", -1),
@@ -59,30 +64,41 @@ def _fields_iso_layout(c: Column, with_time: bool) -> list[Column]:
                      F.substring_index(time, ":", -1)]
 
 
-# Order-date layouts, tried in this order; each must match the whole text.
-# Month, day and hour take one or two digits, minutes and seconds two.
-_DATE_LAYOUTS = (
-    # M/d/yyyy H:mm
-    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", _fields_slash_layout),
-    # yyyy-MM-dd HH:mm:ss
-    (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$", lambda c: _fields_iso_layout(c, True)),
-    # yyyy-MM-dd
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", lambda c: _fields_iso_layout(c, False)),
-)
+# Order-date layouts that can be read: a whole-text pattern (month, day and
+# hour take one or two digits, minutes and seconds two) and how to cut the
+# year, month, day, hour, minute and second out of a matching text.
+DATE_LAYOUTS = {
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+                      lambda c: _slash_fields(c, day_first=False, with_time=True)),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$",
+                            lambda c: _iso_fields(c, with_time=True)),
+    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", lambda c: _iso_fields(c, with_time=False)),
+    "d/M/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+                      lambda c: _slash_fields(c, day_first=True, with_time=True)),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", lambda c: _slash_fields(c, day_first=False, with_time=False)),
+    "d/M/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", lambda c: _slash_fields(c, day_first=True, with_time=False)),
+}
+
+# Layouts of the storefront export, tried in this order.
+DEFAULT_DATE_LAYOUTS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 
 
-def parse_order_date(c: str | Column) -> Column:
+def parse_order_date(c: str | Column, layouts: tuple[str, ...] = DEFAULT_DATE_LAYOUTS) -> Column:
     """Read order-date text as a wall-clock ``timestamp_ntz``.
 
-    The first layout whose pattern matches the whole text is used; its fields
-    are cut out with plain substring scans and assembled by
-    ``try_make_timestamp_ntz``. Text that matches no layout, or names an
-    impossible date or time (February 30, hour 25), gives null instead of an
-    error.
+    The first of ``layouts`` (names from ``DATE_LAYOUTS``) whose pattern
+    matches the whole text is used; its fields are cut out with plain
+    substring scans and assembled by ``try_make_timestamp_ntz``. Text that
+    matches no layout, or names an impossible date or time (February 30,
+    hour 25), gives null instead of an error.
     """
+    unknown = [name for name in layouts if name not in DATE_LAYOUTS]
+    if unknown or not layouts:
+        raise ValueError(f"unsupported date layouts {unknown}; choose from {sorted(DATE_LAYOUTS)}")
     c = _col(c)
     result = None
-    for pattern, fields_of in _DATE_LAYOUTS:
+    for name in layouts:
+        pattern, fields_of = DATE_LAYOUTS[name]
         value = F.call_function("try_make_timestamp_ntz", *[f.cast("int") for f in fields_of(c)])
         result = F.when(c.rlike(pattern), value) if result is None else result.when(c.rlike(pattern), value)
     return result

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import MISSING_TOKENS
-from orderlens.functions.columns import null_if_nan, null_if_token, parse_order_date
+from orderlens.functions.columns import DEFAULT_DATE_LAYOUTS, null_if_nan, null_if_token, parse_order_date
 
 # Canonical order-line columns, in output order.
 LINE_COLUMNS = (
@@ -32,14 +32,16 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bind_order_schema(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def bind_order_schema(raw: DataFrame, keep: tuple[str, ...] = (),
+                      date_layouts: tuple[str, ...] = DEFAULT_DATE_LAYOUTS) -> DataFrame:
     """Canonical typed order lines, one per landed row (copies kept).
 
     Missing-value tokens in the three text labels and NaN in the three numbers
     become null; ``order_date`` text becomes ``order_ts`` (wall-clock time) by
     the first date layout that matches, null when none does. Label text is
     otherwise kept exactly (case, spaces and Unicode form matter). ``keep``
-    names extra landed columns to carry along unchanged.
+    names extra landed columns to carry along unchanged; ``date_layouts``
+    lists the order-date layouts to try, in order.
     """
     cols = set(raw.columns)
     missing = [c for c in ("order_id", "category_name", "order_status", "delivery_status",
@@ -57,7 +59,7 @@ def bind_order_schema(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         null_if_nan("late_delivery_risk").alias("late_risk"),
         null_if_nan("days_scheduled").alias("scheduled_days"),
         null_if_nan("sales").alias("sales"),
-        parse_order_date(F.col("order_date").cast("string")).alias("order_ts"),
+        parse_order_date(F.col("order_date").cast("string"), date_layouts).alias("order_ts"),
         *[F.col(c) for c in keep],
     )
 

@@ -99,3 +99,14 @@ def test_dates(spark):
     assert got == [dt.datetime(2022, 3, 7, 9, 5), dt.datetime(2021, 12, 31, 23, 59), None,
                    dt.datetime(2022, 3, 7, 10, 0, 5), dt.datetime(2022, 3, 7), None, None, None,
                    None, None, None]
+
+
+def test_other_date_layouts_can_be_chosen(spark):
+    import datetime as dt
+
+    from orderlens.functions.columns import parse_order_date
+    df = spark.createDataFrame([("7/3/2022 9:05",), ("31/12/2021 23:59",), ("3/7/2022",)], "t string")
+    got = [r.ts for r in df.select(parse_order_date("t", ("d/M/yyyy H:mm", "M/d/yyyy")).alias("ts")).collect()]
+    assert got == [dt.datetime(2022, 3, 7, 9, 5), dt.datetime(2021, 12, 31, 23, 59), dt.datetime(2022, 3, 7)]
+    with pytest.raises(ValueError):
+        parse_order_date("t", ("dd.MM.yyyy",))
