@@ -165,3 +165,20 @@ def test_learning_curves_match_rolling_mean_of_the_log(spark):
     eps = [1.0] + [max(0.05, 0.999 ** s) for s in range(1, 5000)]
     assert curves["epsilon"].to_numpy() == pytest.approx(eps)
     assert curves["reward_avg"].between(-70, 60).all()
+
+
+def test_greedy_steps_take_the_first_best_action(spark):
+    lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
+    updates = pol.run_updates(pol.learner_steps(lines)).toPandas()
+    updates["category"] = updates["category"].astype(object)
+    greedy = 0
+    for _, rows in updates.sort_values("step").groupby(updates["category"].fillna("<null>")):
+        before = (0.0, 0.0, 0.0)
+        for r in rows.itertuples():
+            if not r.explored:
+                greedy += 1
+                assert r.action == ACTIONS[before.index(max(before))]
+            changed = [i for i, (a, b) in enumerate(zip(before, (r.q_keep, r.q_upgrade, r.q_flag))) if a != b]
+            assert len(changed) <= 1 and (not changed or ACTIONS[changed[0]] == r.action)
+            before = (r.q_keep, r.q_upgrade, r.q_flag)
+    assert greedy > 0
