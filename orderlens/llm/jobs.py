@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens, urls
+from orderlens.llm import (line_dedup, mixing, near_dups, quality_rules, tokens, top_k, toxicity,
+                           urls)
 from orderlens.llm.tables import read_table
 
 SITE_RULES = (
@@ -27,6 +28,15 @@ def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.remove_shared_lines(read_table(spark, tables_dir, "documents"))
 
 
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the keys, marked ``held_out``, is never learned from."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = toxicity.fit(docs, labels, ~held_out).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
@@ -38,6 +48,12 @@ def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dups.near_duplicates(read_table(spark, tables_dir, "documents"))

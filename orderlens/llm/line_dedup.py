@@ -48,31 +48,41 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
                                                     ["h1", "h2"]))
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id",
-                        text: str = "text", site: str = "source") -> DataFrame:
-    """One row per input row: key, ``cleaned`` text, ``n_lines`` and ``n_removed``.
+def with_cleaned(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id",
+                 text: str = "text", site: str = "source") -> DataFrame:
+    """``docs`` with ``cleaned`` text, ``n_lines`` and ``n_removed``.
 
-    A line found on ``min_sites`` sites or more stays where it comes first (by
-    key, then place) and goes everywhere else; lines are compared without
-    spaces around them. Blank lines always stay. Null texts stay null with 0
-    lines. A null site counts as one site. Repeated rows all keep what the
-    first of them keeps; other columns are left out.
+    Columns of these names are replaced. See ``remove_shared_lines``.
     """
+    docs = docs.drop("cleaned", "n_lines", "n_removed")
     lines = _lines(docs, key, text, site)
     shared = written(shared_lines(lines, min_sites).select("h1", "h2", "first"), "site-lines")
     extra = (lines.join(shared, ["h1", "h2"])
              .filter(~F.struct("doc", "version", "place").eqNullSafe(F.col("first")))
-             .groupBy("doc", "version").agg(F.collect_set("place").alias("gone")))
-    rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
-                       F.col(text).alias("text"))
-    joined = rows.join(extra, rows["doc"].eqNullSafe(extra["doc"])
-                       & (rows["version"] == extra["version"]), "left")
-    parts = F.split("text", "\n")
+             .groupBy("doc", "version").agg(F.collect_set("place").alias("places"))
+             .select(F.struct("doc", "version").alias("gone_from"), F.col("places").alias("gone")))
+    joined = docs.join(extra, F.col("gone_from.doc").eqNullSafe(docs[key])
+                       & (F.col("gone_from.version") == F.xxhash64(docs[text])), "left")
+    parts = F.split(docs[text], "\n")
     left = F.filter(parts, lambda line, place: ~F.array_contains("gone", place))
     return joined.select(
-        rows["doc"].alias(key),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+        *(docs[name] for name in docs.columns),
+        F.when(F.col("gone").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
         .alias("cleaned"),
         F.coalesce(F.size(F.filter(parts, lambda line: F.trim(line) != "")), F.lit(0))
         .alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
+
+
+def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id",
+                        text: str = "text", site: str = "source") -> DataFrame:
+    """One row per input row: key, ``cleaned`` text, ``n_lines`` and ``n_removed``.
+
+    A line found on ``min_sites`` sites or more stays where it comes first (by
+    key, then place) and goes everywhere else; lines are compared without
+    spaces around them. Blank lines always stay. Null texts stay null with 0
+    lines. A null site counts as one site. Repeated rows all keep what the
+    first of them keeps; other columns are left out.
+    """
+    rows = with_cleaned(docs.select(key, text, site), min_sites, key, text, site)
+    return rows.select(key, "cleaned", "n_lines", "n_removed")

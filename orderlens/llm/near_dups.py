@@ -121,6 +121,20 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.float64())
 
 
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()),
+                                       T.StructField("share", T.DoubleType())])))
+def _shingle_weights(texts: pa.Array) -> pa.Array:
+    hashes, shares, ends = [np.empty(0, np.uint64)], [np.empty(0)], [0]
+    for text in texts:
+        found, times = shingles(text.values.to_numpy())
+        hashes.append(found)
+        shares.append(times / times.sum())
+        ends.append(ends[-1] + len(found))
+    rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)),
+                                       pa.array(np.concatenate(shares))], ["shingle", "share"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+
+
 def _plain(text: Column) -> Column:
     """The words of a text in lower case with single spaces; other signs only part words."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
@@ -135,14 +149,12 @@ def _word_hashes(plain: Column) -> Column:
     return F.transform(F.split(plain, " "), lambda word: F.hash(word))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
-    """The pairs of texts that are as similar as links need.
+def _texts(nodes: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
+    """The word hashes of the texts in ``nodes``.
 
-    ``first`` names one document for each text, so that only one copy of each
-    text travels to its pairs.
+    ``first`` names one document for each text, so that only one copy travels.
     """
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .join(first, "node"))
+    needed = nodes.join(first, "node")
     plain = docs.select("doc", _plain(F.col("text")).alias("plain"))
     texts = plain.select("doc", _node(F.col("plain")).alias("node"), "plain")
     chosen = (texts.join(needed.withColumnRenamed("doc", "first"),
@@ -150,12 +162,38 @@ def _linked(pairs: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
                          & (texts["node"] == needed["node"]))
               .select(texts["node"].alias("node"), _word_hashes(F.col("plain")).alias("words"))
               .dropDuplicates(["node"]))
-    words = written(chosen, "compared-texts")
-    both = (pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
+    return written(chosen, "compared-texts")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts that are as similar as links need."""
+    both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
             .select("a", "b", _similarity("left", "right").alias("similarity")))
     return both.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def _own_shares(texts: DataFrame) -> DataFrame:
+    """For each text the share of its shingles that none of the other ``texts`` holds."""
+    rows = texts.select("node", F.inline(_shingle_weights("words")))
+    alone = rows.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"),
+                                        F.sum("share").alias("share")).filter("node = last")
+    own = alone.groupBy("node").agg(F.sum("share").alias("own"))
+    return texts.select("node").join(own, "node", "left").fillna(0.0, ["own"])
+
+
+def _may_link(own_a: Column, own_b: Column) -> Column:
+    """Whether two texts can be similar enough, given what each holds that no other text does.
+
+    With own shares u and v the similarity is at most 1 / (1 / (1 - u) + v / (1 - v)),
+    and the same with u and v exchanged; equal for two texts that differ in nothing else.
+    """
+    def most(u, v):
+        return 1 / (1 / (1 - u) + v / (1 - v))
+    limit = F.lit(SIMILARITY - 1e-9)
+    some = (own_a < 1 - limit + 1e-6) & (own_b < 1 - limit + 1e-6)
+    return F.when(some, (most(own_a, own_b) >= limit) & (most(own_b, own_a) >= limit))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for every node of ``edges`` (a, b); equal labels are connected.
 
@@ -197,15 +235,22 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but are not connected yet."""
+def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets whose texts are not all connected, with their component."""
     named = (members.join(labels, "node", "left")
              .select("band", "node", F.coalesce("label", "node").alias("label")))
     mixed = (named.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
              .filter("least != most").select("band"))
-    rows = written(named.join(mixed, "band"), "open-buckets")
-    return (rows.toDF("band", "a", "x").join(rows.toDF("band", "b", "y"), "band")
-            .filter("x != y and a < b").select("a", "b").distinct())
+    return written(named.join(mixed, "band"), "open-buckets")
+
+
+def _open_pairs(rows: DataFrame, own: DataFrame) -> DataFrame:
+    """Pairs that share a bucket, are not connected and can still be similar enough."""
+    sides = rows.join(own, "node").select("band", "node", "label", "own")
+    left, right = sides.toDF("band", "a", "x", "u"), sides.toDF("band", "b", "y", "v")
+    return (left.join(right, (left["band"] == right["band"]) & (F.col("x") != F.col("y"))
+                      & (F.col("a") < F.col("b")) & _may_link(F.col("u"), F.col("v")))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,8 +259,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``class_id`` is the smallest key of the group. Texts with the same words
     are one text from the start. The others are compared where they share a
     band: first with one leader per bucket, then every pair that is still not
-    connected. So no link is lost, and large groups cost one comparison per
-    text and bucket. Null texts and texts without words are alone in their
+    connected and whose own shingles, which no other text holds, leave room for
+    a link. So no link is lost, and large groups cost one comparison per text
+    and bucket. Null texts and texts without words are alone in their
     class. Repeated rows share a class; other columns are left out.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -225,17 +271,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                                  .alias("bands")), "text-bands")
     texts = marks.filter("node is not null")
     first = written(texts.groupBy("node").agg(F.min("doc").alias("doc")), "first-copies")
-    rows = (texts.dropDuplicates(["node"])
-            .select("node", F.explode("bands").alias("band")))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = written(rows.join(shared, "band").select("band", "node"), "shared-bands")
+    bands = (texts.dropDuplicates(["node"])
+             .select("node", F.explode("bands").alias("band")))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    members = written(bands.join(shared, "band").select("band", "node"), "shared-bands")
 
     leader_pairs = written(_leader_pairs(members), "leader-pairs")
-    links = written(_linked(leader_pairs, docs, first), "links")
-    open_pairs = written(_open_pairs(members, components(links))
-                         .join(leader_pairs, ["a", "b"], "left_anti"), "open-pairs")
-    if not open_pairs.isEmpty():
-        links = links.unionByName(_linked(open_pairs, docs, first))
+    compared = leader_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = written(_linked(leader_pairs, _texts(compared, docs, first)), "links")
+    rows = _open_members(members, components(links))
+    if not rows.isEmpty():
+        texts = _texts(rows.select("node").distinct(), docs, first)
+        pairs = (_open_pairs(rows, written(_own_shares(texts), "own-shares"))
+                 .join(leader_pairs, ["a", "b"], "left_anti"))
+        links = links.unionByName(_linked(written(pairs, "open-pairs"), texts))
     labels = components(links)
 
     named = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -113,6 +113,13 @@ def failed_bits() -> Column:
                 for bit, rule in enumerate(RULES)), F.lit(0)).cast("long")
 
 
+def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the ledger's columns; columns of the same names are replaced."""
+    rows = docs.drop(*MEASURES, "failed")
+    measured = rows.select("*", F.inline(F.array(_measured(F.col(text)))))
+    return measured.withColumn("failed", failed_bits())
+
+
 def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: its key, the measurements and ``failed``, the bits of failed rules.
 
@@ -120,8 +127,7 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     independent, so repeated rows give repeated results; other columns are
     left out.
     """
-    measured = docs.select(F.col(key), F.inline(F.array(_measured(F.col(text)))))
-    return measured.withColumn("failed", failed_bits())
+    return with_ledger(docs.select(F.col(key), F.col(text).alias("text"))).drop("text")
 
 
 def kept(policy: str = "v1") -> Column:

@@ -11,13 +11,14 @@ from orderlens.session import checkpoint_root
 BATCH_BYTES = 32 << 20
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``tables_dir``.
-
-    Rows go to Python workers in batches of bounded size, so that long texts
-    do not pile up in one batch.
-    """
+def bounded_batches(spark: SparkSession) -> None:
+    """Rows go to Python workers in batches of bounded size, however long their texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``tables_dir``."""
+    bounded_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
