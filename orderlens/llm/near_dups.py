@@ -281,10 +281,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = written(_linked(leader_pairs, _texts(compared, docs, first)), "links")
     rows = _open_members(members, components(links))
     if not rows.isEmpty():
-        texts = _texts(rows.select("node").distinct(), docs, first)
-        pairs = (_open_pairs(rows, written(_own_shares(texts), "own-shares"))
+        held = _texts(rows.select("node").distinct(), docs, first)
+        pairs = (_open_pairs(rows, written(_own_shares(held), "own-shares"))
                  .join(leader_pairs, ["a", "b"], "left_anti"))
-        links = links.unionByName(_linked(written(pairs, "open-pairs"), texts))
+        links = links.unionByName(_linked(written(pairs, "open-pairs"), held))
     labels = components(links)
 
     named = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
