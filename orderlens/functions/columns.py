@@ -68,15 +68,15 @@ def _iso_fields(c: Column, with_time: bool) -> list[Column]:
 # hour take one or two digits, minutes and seconds two) and how to cut the
 # year, month, day, hour, minute and second out of a matching text.
 DATE_LAYOUTS = {
-    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z",
                       lambda c: _slash_fields(c, day_first=False, with_time=True)),
-    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:[0-5]\d\z",
                             lambda c: _iso_fields(c, with_time=True)),
-    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", lambda c: _iso_fields(c, with_time=False)),
-    "d/M/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}\z", lambda c: _iso_fields(c, with_time=False)),
+    "d/M/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z",
                       lambda c: _slash_fields(c, day_first=True, with_time=True)),
-    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", lambda c: _slash_fields(c, day_first=False, with_time=False)),
-    "d/M/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", lambda c: _slash_fields(c, day_first=True, with_time=False)),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}\z", lambda c: _slash_fields(c, day_first=False, with_time=False)),
+    "d/M/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}\z", lambda c: _slash_fields(c, day_first=True, with_time=False)),
 }
 
 # Layouts of the storefront export, tried in this order.

@@ -2,13 +2,14 @@
 
 ``tables_dir`` holds one Parquet table per name (``order_lines.parquet``,
 ``upload_files.parquet``, ``threshold_sets.parquet``, ``policy_runs.parquet``).
-Jobs that write results put them under the session's shared checkpoint folder
-(``spark.checkpoint.dir``) unless an output folder is given.
+Jobs that write results put them under the session's warehouse folder
+(``spark.sql.warehouse.dir``), replacing those of earlier runs over the same
+tables, unless an output folder is given.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from orderlens.operators import sequencing as seq
 from orderlens.operators import trends as tr
 from orderlens.plans import dashboard as dash
 from orderlens.plans import recommend as rec
-from orderlens.session import checkpoint_root
 from orderlens.sources import orders as src
 from orderlens.sources import uploads as up
 
@@ -41,8 +41,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.bind_order_schema(_raw(spark, tables_dir))
 
 
-def _output_dir(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def _output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    # The same folder on every run over the same tables, so results are replaced.
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{source}"
 
 
 # Binding, parsing and line-level columns
@@ -307,7 +309,7 @@ def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six dashboard tables (replacing earlier versions) and report rows written."""
-    return dash.dashboard_refresh(_lines(spark, tables_dir), out_dir or _output_dir(spark, "dashboard"))
+    return dash.dashboard_refresh(_lines(spark, tables_dir), out_dir or _output_dir(spark, tables_dir, "dashboard"))
 
 
 # Uploads
@@ -336,7 +338,7 @@ def merge_order_uploads(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Write the current lines table (replacing any previous one) and return it."""
     uploads = _uploads(spark, tables_dir)
     merged = up.merge_order_uploads(_lines(spark, tables_dir), up.load_order_uploads(uploads), uploads)
-    path = out_dir or _output_dir(spark, "current_lines")
+    path = out_dir or _output_dir(spark, tables_dir, "current_lines")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -344,7 +346,7 @@ def merge_order_uploads(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def recommend_from_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine rejected files, write the merged lines, then recommend from them."""
     uploads = _uploads(spark, tables_dir)
-    base = out_dir or _output_dir(spark, "uploads")
+    base = out_dir or _output_dir(spark, tables_dir, "uploads")
     rejected = up.rejected_uploads(uploads)
     rejected.write.mode("overwrite").parquet(f"{base}/rejected_uploads")
     rejected = spark.read.parquet(f"{base}/rejected_uploads")

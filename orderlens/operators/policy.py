@@ -19,6 +19,8 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -355,8 +357,8 @@ def choose_actions(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY) -> D
         "step", "category", "epsilon", "explored", "action")
 
 
-# Largest number of learner settings swept in one job.
-MAX_SWEEP_RUNS = 1000
+# Learner settings planned together; more are swept in groups of this size.
+SWEEP_GROUP = 1000
 
 # Generated steps per partition of the epsilon schedule.
 STEPS_PER_PARTITION = 4_000_000
@@ -367,7 +369,7 @@ def epsilon_schedule(runs: DataFrame, line_count: int) -> DataFrame:
 
     Steps are generated by a distributed range (sized by steps per partition)
     and matched to runs by a range condition; the settings table is broadcast
-    when it holds at most ``MAX_SWEEP_RUNS`` rows.
+    when it holds at most ``SWEEP_GROUP`` rows.
     """
     steps_of = F.when(F.col("sample_size").isNull(), F.lit(int(line_count))).otherwise(
         F.least(F.col("sample_size"), F.lit(int(line_count))))
@@ -378,7 +380,7 @@ def epsilon_schedule(runs: DataFrame, line_count: int) -> DataFrame:
     spark = runs.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, -(-longest // STEPS_PER_PARTITION))
     steps = spark.range(0, longest, 1, partitions).withColumnRenamed("id", "step")
-    if run_count <= MAX_SWEEP_RUNS:
+    if run_count <= SWEEP_GROUP:
         settings = F.broadcast(settings)
     joined = steps.join(settings, F.col("step") < F.col("_steps"), "inner")
     return joined.select(
@@ -400,18 +402,25 @@ def params_from_row(row) -> PolicyParams:
 def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """One learned policy per stored setting, with the recommended action per category.
 
-    Settings are a small table read on the driver (at most ``MAX_SWEEP_RUNS``
-    rows); each run's step table is its own plan over one shared copy table,
-    and all runs are scanned together, partitioned by (run, category).
+    Settings reach the driver in groups of ``SWEEP_GROUP``; each run's step table
+    is its own plan over one shared copy table, and the runs of a group are
+    scanned together, partitioned by (run, category).
     """
-    settings = runs.limit(MAX_SWEEP_RUNS + 1).collect()
-    if len(settings) > MAX_SWEEP_RUNS:
-        raise ValueError(f"at most {MAX_SWEEP_RUNS} learner settings per sweep")
     # The copy table does not depend on the settings: build it once, checkpoint
     # it, and derive every run's sampled, seeded steps from it.
     ensure_checkpoint_dir(lines.sparkSession)
     copies = learner_copies(lines).checkpoint(eager=True)
     total = lines.count()
+    rows, tables = runs.toLocalIterator(), []
+    while settings := list(islice(rows, SWEEP_GROUP)):
+        if tables:  # groups before this one are done before it is planned
+            tables[-1] = tables[-1].checkpoint(eager=True)
+        tables.append(_sweep_group(lines, copies, total, settings))
+    return reduce(DataFrame.unionByName, tables or [_sweep_group(lines, copies, total, [])])
+
+
+def _sweep_group(lines: DataFrame, copies: DataFrame, total: int, settings: list) -> DataFrame:
+    """The learned policies of some settings, planned as one job."""
     parts, shared = [], []
     for row in settings:
         params, run_id = params_from_row(row), int(row["run_id"])

@@ -35,16 +35,24 @@ SMALL_SAMPLE_LIMIT = 200_000
 # Rows per block of the blocked trailing window.
 TRAILING_BLOCK_ROWS = 1 << 20
 
-# Fields hashed into a line's identity when it has no line id. Order dates are
-# left out so identity never needs date parsing; lines equal in all of these
-# are interchangeable for sampling and learning.
+# Fields hashed into a line's identity when it has no line id. The order date
+# joins them only in tables without line ids, so others never need it parsed.
 IDENTITY_COLUMNS = ("order_id", "category", "order_status", "delivery_status",
                     "late_risk", "scheduled_days", "sales")
 
 
+def identity_fields(lines: DataFrame) -> list[str]:
+    """The fields of ``lines`` that tell a line without an id from others."""
+    dated = () if "line_id" in lines.columns else ("order_ts",)
+    return [c for c in (*IDENTITY_COLUMNS, *dated) if c in lines.columns]
+
+
 def with_identity(lines: DataFrame) -> DataFrame:
     """Add ``_id_a``/``_id_b``: the line id when present, else a 128-bit content hash."""
-    content = [F.col(c) for c in IDENTITY_COLUMNS if c in lines.columns]
+    names = identity_fields(lines)
+    # Hashes skip nulls, so which fields are null is hashed as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in names])
+    content = [nulls, *map(F.col, names)]
     if "line_id" in lines.columns:
         has_id = F.col("line_id").isNotNull()
         id_a = F.when(has_id, F.col("line_id")).otherwise(F.xxhash64(F.lit("a"), *content))
@@ -231,7 +239,7 @@ def seeded_order(copies: DataFrame, seed: int, limit: int | None,
 
 def sampled_steps(lines: DataFrame, sample_size: int | None, seed: int) -> DataFrame:
     """Identity and step of each sampled copy (every copy when ``sample_size`` is None)."""
-    narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
+    narrow = lines.select(*[c for c in ("line_id",) if c in lines.columns], *identity_fields(lines))
     return seeded_order(line_copies(narrow, {}), seed, sample_size, total=lines.count())
 
 
@@ -255,7 +263,7 @@ def sample_lines(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
 
 def number_steps(lines: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """The sampled lines numbered 0..m-1 in seeded random order, with line id and category."""
-    narrow = lines.select(*[c for c in ("line_id", *IDENTITY_COLUMNS) if c in lines.columns])
+    narrow = lines.select(*[c for c in ("line_id",) if c in lines.columns], *identity_fields(lines))
     copies = line_copies(narrow, {"line_id": F.col("line_id"), "category": F.col("category")})
     return seeded_order(copies, seed, n, total=lines.count()).select("step", "line_id", "category")
 

@@ -25,7 +25,7 @@ from orderlens.functions.columns import null_if_nan, null_if_token, parse_order_
 from orderlens.sources import uploads as up
 
 LATIN_1 = "ISO-8859-1"
-_SPARE = "_beyond_header"
+_ODD_ROW = "_odd_row"
 
 
 def csv_files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_orders_csv_files(spark: SparkSession, path: str, encoding: str = LATIN_
 
 def _number(header: str, value: Column) -> Column:
     cleaned = null_if_token(value)
-    bad = cleaned.isNotNull() & cleaned.try_cast("double").isNull()
+    bad = cleaned.isNotNull() & (cleaned.try_cast("double").isNull() | cleaned.rlike(up.NUMBER_SUFFIX))
     message = F.concat(F.lit(f"non-numeric value in column '{header}': "), cleaned)
     return F.when(bad, F.raise_error(message)).otherwise(null_if_nan(cleaned.try_cast("double")))
 
@@ -77,13 +77,14 @@ def read_orders_csv_table(spark: SparkSession, path: str, encoding: str = LATIN_
     missing = [h for h in REQUIRED_CSV_HEADERS if h not in headers]
     if missing:
         raise ValueError(f"CSV files lack required columns: {', '.join(missing)}")
-    # Bind by position with one spare trailing column: a row that fills it has
-    # a non-empty field beyond the header and stops the job.
+    # The reader compares every file's header with the schema, and keeps the text
+    # of each row whose number of fields differs from it.
     schema = StructType([StructField(h, StringType()) for h in headers]
-                        + [StructField(_SPARE, StringType())])
-    raw = reader().option("enforceSchema", True).schema(schema).csv(path)
-    spare = F.col(_SPARE)
-    raw = raw.where(F.when(spare.isNotNull() & (spare != F.lit("")),
+                        + [StructField(_ODD_ROW, StringType())])
+    raw = (reader().option("enforceSchema", False).option("columnNameOfCorruptRecord", _ODD_ROW)
+           .schema(schema).csv(path))
+    beyond = F.expr(f"exists(slice({up.fields_sql(_ODD_ROW)}, {len(headers) + 1}, 1000000), f -> f != '')")
+    raw = raw.where(F.when(F.coalesce(beyond, F.lit(False)),
                            F.raise_error(F.lit("a row has a non-empty field beyond the header")))
                     .otherwise(F.lit(True)))
 

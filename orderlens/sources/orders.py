@@ -69,11 +69,11 @@ def load_lines(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> Da
     return bind_order_schema(read_order_lines(spark, path), keep=keep)
 
 
-def dedupe_order_lines(raw: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per distinct ``key``: repeated landings of a line are identical copies.
+def dedupe_order_lines(raw: DataFrame) -> DataFrame:
+    """One row per line id: repeated landings of a line are identical copies.
 
     Because copies are identical, a distinct over whole rows gives one row per
-    key; it plans as a hash aggregate keyed on the row, combined map-side, so a
+    id; it plans as a hash aggregate keyed on the row, combined map-side, so a
     line landed many times is reduced before the shuffle.
     """
     return raw.distinct()

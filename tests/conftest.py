@@ -22,6 +22,7 @@ def spark():
     session = build_session("orderlens-tests", "local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
