@@ -245,12 +245,17 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _open_pairs(rows: DataFrame, own: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, are not connected and can still be similar enough."""
-    sides = rows.join(own, "node").select("band", "node", "label", "own")
-    left, right = sides.toDF("band", "a", "x", "u"), sides.toDF("band", "b", "y", "v")
+    """Pairs that share a bucket, are not connected and can still be similar enough.
+
+    A pair comes only from the first of the buckets that both texts are in.
+    """
+    bands = rows.groupBy("node").agg(F.collect_set("band").alias("bands"))
+    sides = rows.join(own.join(bands, "node"), "node").select("band", "node", "label", "own", "bands")
+    left, right = (sides.toDF("band", "a", "x", "u", "p"), sides.toDF("band", "b", "y", "v", "q"))
+    once = F.array_min(F.array_intersect("p", "q")) == left["band"]
     return (left.join(right, (left["band"] == right["band"]) & (F.col("x") != F.col("y"))
-                      & (F.col("a") < F.col("b")) & _may_link(F.col("u"), F.col("v")))
-            .select("a", "b").distinct())
+                      & (F.col("a") < F.col("b")) & _may_link(F.col("u"), F.col("v")) & once)
+            .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
