@@ -53,7 +53,9 @@ def test_threshold_sets_are_broadcast(spark):
 @pytest.mark.parametrize("name", ["read_orders_csv", "rejected_uploads", "load_order_uploads"])
 def test_each_upload_is_split_into_records_once(spark, name):
     df = getattr(jobs, name)(spark, tables("sf0.001"))
-    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # Records are cut into fields with the same function, behind an added comma.
+    assert plan.count("regexp_extract_all(") - plan.count("regexp_extract_all(concat(,") == 1
 
 
 @pytest.mark.parametrize("name", ["monthly_trend", "category_monthly_kpis", "validate_order_lines",
