@@ -21,6 +21,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 7  # texts 0.8 alike share a band with probability 0.996, texts 0.5 alike with 0.17
+PARITIES = 1024  # bits of a text's outline; texts of up to some thousand words are told apart
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = ((np.uint64(30), np.uint64(0xBF58476D1CE4E5B9)),
@@ -121,18 +122,25 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.float64())
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()),
-                                       T.StructField("share", T.DoubleType())])))
-def _shingle_weights(texts: pa.Array) -> pa.Array:
-    hashes, shares, ends = [np.empty(0, np.uint64)], [np.empty(0)], [0]
-    for text in texts:
-        found, times = shingles(text.values.to_numpy())
-        hashes.append(found)
-        shares.append(times / times.sum())
-        ends.append(ends[-1] + len(found))
-    rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)),
-                                       pa.array(np.concatenate(shares))], ["shingle", "share"])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+def outline(words: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Parity bits of a text's shingles, and how many different and how many in all it has.
+
+    Every different shingle flips one bit. Two outlines therefore differ in at
+    most as many bits as there are shingles that only one of the texts holds.
+    """
+    found, times = shingles(words)
+    places = (_mixed(found ^ _GOLDEN) % np.uint64(PARITIES)).astype(np.intp)
+    odd = np.bincount(places, minlength=PARITIES) % 2 == 1
+    return np.packbits(odd).view(np.int64), len(found), int(times.sum())
+
+
+@F.arrow_udf(T.StructType([T.StructField("bits", T.ArrayType(T.LongType())),
+                           T.StructField("kinds", T.LongType()), T.StructField("total", T.LongType())]))
+def _outlines(texts: pa.Array) -> pa.Array:
+    found = [outline(text.values.to_numpy()) for text in texts]
+    bits, kinds, totals = zip(*found) if found else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(bits, pa.list_(pa.int64())), pa.array(kinds, pa.int64()),
+                                       pa.array(totals, pa.int64())], ["bits", "kinds", "total"])
 
 
 def _plain(text: Column) -> Column:
@@ -172,26 +180,19 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
-def _own_shares(texts: DataFrame) -> DataFrame:
-    """For each text the share of its shingles that none of the other ``texts`` holds."""
-    rows = texts.select("node", F.inline(_shingle_weights("words")))
-    alone = rows.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"),
-                                        F.sum("share").alias("share")).filter("node = last")
-    own = alone.groupBy("node").agg(F.sum("share").alias("own"))
-    return texts.select("node").join(own, "node", "left").fillna(0.0, ["own"])
+def _may_link(one: Column, other: Column) -> Column:
+    """Whether two texts can be similar enough, given their outlines.
 
-
-def _may_link(own_a: Column, own_b: Column) -> Column:
-    """Whether two texts can be similar enough, given what each holds that no other text does.
-
-    With own shares u and v the similarity is at most 1 / (1 / (1 - u) + v / (1 - v)),
-    and the same with u and v exchanged; equal for two texts that differ in nothing else.
+    If shares u and v of the texts' shingles are in only one of them, the similarity
+    is at most 1 / (1 / (1 - u) + 1 / (1 - v) - 1), and exactly that if no shingle repeats.
     """
-    def most(u, v):
-        return 1 / (1 / (1 - u) + v / (1 - v))
-    limit = F.lit(SIMILARITY - 1e-9)
-    some = (own_a < 1 - limit + 1e-6) & (own_b < 1 - limit + 1e-6)
-    return F.when(some, (most(own_a, own_b) >= limit) & (most(own_b, own_a) >= limit))
+    apart = sum((F.bit_count(F.get(one["bits"], F.lit(n)).bitwiseXOR(F.get(other["bits"], F.lit(n))))
+                 for n in range(PARITIES // 64)), F.lit(0))
+
+    def inverse_common(text, rest):
+        alone = F.greatest((apart + text["kinds"] - rest["kinds"]) / 2, F.lit(0.0))
+        return text["total"] / F.greatest(text["total"] - alone, F.lit(0.5))
+    return inverse_common(one, other) + inverse_common(other, one) - 1 <= 1 / SIMILARITY + 1e-9
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -236,26 +237,37 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
 
 
 def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets whose texts are not all connected, with their component."""
+    """The members of buckets whose texts are not all connected, with their component.
+
+    ``main`` is the component with most members in the bucket.
+    """
     named = (members.join(labels, "node", "left")
              .select("band", "node", F.coalesce("label", "node").alias("label")))
-    mixed = (named.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-             .filter("least != most").select("band"))
+    mixed = (named.groupBy("band", "label").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
+                                  F.count("*").alias("parts"))
+             .filter("parts > 1").select("band", "main"))
     return written(named.join(mixed, "band"), "open-buckets")
 
 
-def _open_pairs(rows: DataFrame, own: DataFrame) -> DataFrame:
+def _open_pairs(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a bucket, are not connected and can still be similar enough.
 
-    A pair comes only from the first of the buckets that both texts are in.
+    Members of a bucket's main component only meet those outside it, so a large
+    group costs nothing among itself. A pair comes only from the first of the
+    buckets that both texts are in.
     """
     bands = rows.groupBy("node").agg(F.collect_set("band").alias("bands"))
-    sides = rows.join(own.join(bands, "node"), "node").select("band", "node", "label", "own", "bands")
-    left, right = (sides.toDF("band", "a", "x", "u", "p"), sides.toDF("band", "b", "y", "v", "q"))
+    outlines = written(texts.select("node", _outlines("words").alias("outline")), "outlines")
+    sides = (rows.join(outlines.join(bands, "node"), "node")
+             .select("band", "node", "label", "outline", "bands", "main"))
+    left = sides.filter("label != main").drop("main").toDF("band", "a", "x", "u", "p")
+    right = sides.toDF("band", "b", "y", "v", "q", "main")
     once = F.array_min(F.array_intersect("p", "q")) == left["band"]
     return (left.join(right, (left["band"] == right["band"]) & (F.col("x") != F.col("y"))
-                      & (F.col("a") < F.col("b")) & _may_link(F.col("u"), F.col("v")) & once)
-            .select("a", "b"))
+                      & ((F.col("y") == F.col("main")) | (F.col("a") < F.col("b")))
+                      & _may_link(F.col("u"), F.col("v")) & once)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -264,9 +276,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``class_id`` is the smallest key of the group. Texts with the same words
     are one text from the start. The others are compared where they share a
     band: first with one leader per bucket, then every pair that is still not
-    connected and whose own shingles, which no other text holds, leave room for
-    a link. So no link is lost, and large groups cost one comparison per text
-    and bucket. Null texts and texts without words are alone in their
+    connected and whose outlines leave room for a link. So no link is lost, and
+    large groups cost one comparison per text and bucket. Null texts and texts without words are alone in their
     class. Repeated rows share a class; other columns are left out.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -287,8 +298,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = _open_members(members, components(links))
     if not rows.isEmpty():
         held = _texts(rows.select("node").distinct(), docs, first)
-        pairs = (_open_pairs(rows, written(_own_shares(held), "own-shares"))
-                 .join(leader_pairs, ["a", "b"], "left_anti"))
+        pairs = _open_pairs(rows, held).join(leader_pairs, ["a", "b"], "left_anti")
         links = links.unionByName(_linked(written(pairs, "open-pairs"), held))
     labels = components(links)
 

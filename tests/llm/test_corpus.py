@@ -128,6 +128,22 @@ def test_probability_jaccard_of_weighted_texts():
     assert near_dups.probability_jaccard(a, b) == pytest.approx(expected)
 
 
+def test_outlines_never_rule_out_a_link(spark):
+    draw, pairs = np.random.default_rng(4), []
+    for n in range(300):  # invented word hashes, many of them repeated, with a few changed
+        one = draw.integers(0, 3 + n, 20 + n).astype(np.int32)
+        other = one.copy()
+        other[draw.integers(0, len(one), n % 6)] = -1
+        pairs.append((near_dups.probability_jaccard(one, other),
+                      *((bits.tolist(), kinds, total)
+                        for bits, kinds, total in map(near_dups.outline, (one, other)))))
+    kind = "struct<bits array<bigint>, kinds bigint, total bigint>"
+    rows = (spark.createDataFrame(pairs, f"similarity double, one {kind}, other {kind}")
+            .select("similarity", near_dups._may_link(F.col("one"), F.col("other")).alias("may")).collect())
+    assert all(r.may for r in rows if r.similarity >= near_dups.SIMILARITY)
+    assert any(not r.may for r in rows) and any(r.may for r in rows)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(n, [float(x) for x in draw.normal(size=6).round(1)]) for n in range(150)]
