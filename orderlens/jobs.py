@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT_POLICY, REWARD_WINDOW, PolicyParams
 from orderlens.functions.columns import order_month as month_of, reward_keep
 from orderlens.operators import bottlenecks as bn
+from orderlens.operators import changes
 from orderlens.operators import kpis as kp
 from orderlens.operators import policy as pol
 from orderlens.operators import quality
 from orderlens.operators import sequencing as seq
+from orderlens.operators import shipments, spellings
 from orderlens.operators import trends as tr
 from orderlens.plans import dashboard as dash
 from orderlens.plans import recommend as rec
@@ -216,6 +218,36 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bn.threshold_sweep(kp.category_kpis(_lines(spark, tables_dir)), sets)
 
 
+def bottleneck_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of months in which a category's rate was above its threshold."""
+    return changes.bottleneck_periods(kp.category_monthly_kpis(_lines(spark, tables_dir)))
+
+
+# Shipments, open orders and category names
+
+
+def category_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, by how many days shipments missed their schedule and how often."""
+    return shipments.category_delivery_delay(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("days_real",)))
+
+
+def upgrade_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness and shipping days of First Class beside Standard Class, per category."""
+    return shipments.upgrade_effect(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("days_real", "shipping_mode")))
+
+
+def stuck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that have not reached a final status, with their age and held sales."""
+    return shipments.stuck_orders(_lines(spark, tables_dir))
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category text with the spelling that it should be merged into."""
+    return spellings.category_spellings(_lines(spark, tables_dir))
+
+
 # Learner
 
 
@@ -356,3 +388,9 @@ def recommend_from_uploads(spark: SparkSession, tables_dir: str, out_dir: str |
     lines = spark.read.parquet(f"{base}/current_lines")
     return rec.recommend(lines)
 
+
+def upload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's threshold measures and flag before and after the uploads are merged."""
+    uploads, lines = _uploads(spark, tables_dir), _lines(spark, tables_dir)
+    merged = up.merge_order_uploads(lines, up.load_order_uploads(uploads), uploads)
+    return changes.upload_impact(lines.distinct(), merged)
