@@ -2,8 +2,8 @@
 
 Token weights are raked (iterative proportional fitting): the cells of source,
 language and topic are scaled to meet the targets of one attribute after the
-other until all hold. What a cell's weight gained or lost is the probability
-with which its documents are drawn.
+other until all hold. The weights share out a budget of tokens. A cell that has
+more than its part is thinned to it; one that has less is taken whole.
 """
 
 from __future__ import annotations
@@ -82,16 +82,32 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float] =
     return weights
 
 
+def _token_budget(raked: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> float:
+    """Tokens per unit of weight: all there are, or what the scarcest group with a given share allows."""
+    weighed = raked.filter("weight > 0")
+    ratio = F.sum("tokens") / F.sum("weight")
+    budget = weighed.agg(ratio).first()[0] or 0.0
+    for attribute, given in targets.items():
+        if isinstance(given, Mapping):
+            groups = weighed.groupBy(attribute).agg(ratio.alias("most"))
+            budget = min(budget, groups.agg(F.min("most")).first()[0] or 0.0)
+    return budget
+
+
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = TEMPERS,
                   seed: int = 42, key: str = "doc_id", text: str = "text",
                   topic: Column | None = None) -> DataFrame:
     """One row per input row: key, attributes, ``tokens``, ``probability`` and ``chosen``.
 
-    ``tokens`` are words. The cell that gained most is taken whole and the
-    others in proportion, so the chosen tokens have the target shares. The draw
-    is a hash of seed, key and text: repeated rows share their fate, and
-    nothing depends on partitions. Null attributes form the group ``unknown``.
-    Null and empty texts have no tokens and are chosen, as they weigh nothing.
+    ``tokens`` are words. The target shares are parts of a budget: all tokens,
+    or, where shares by value are given, as many as the scarcest of these values
+    allows. Documents of a cell with more tokens than its part are drawn with
+    the probability part / tokens. A cell with fewer is taken whole, and others
+    don't make up for what it lacks, so a small cell never thins out the rest.
+    The draw is a hash of seed, key and text: repeated rows share their fate,
+    and nothing depends on partitions. Null attributes form the group
+    ``unknown``. Null and empty texts have no tokens and are chosen, as they
+    weigh nothing.
     """
     named = {"source": F.coalesce(F.col("source").cast("string"), F.lit(UNKNOWN)),
              "lang": F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)),
@@ -105,10 +121,9 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | f
                    "document-attributes")
     cells = written(rows.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
                     .filter(F.col("tokens") > 0), "token-cells")
-    gain = F.col("weight") / F.col("tokens")
     raked = rake(cells, targets)
-    most = raked.agg(F.max(gain)).first()[0] or 1.0
-    chances = raked.select(*ATTRIBUTES, (gain / most).alias("chance"))
+    part = F.col("weight") * _token_budget(raked, targets)
+    chances = raked.select(*ATTRIBUTES, F.least(part / F.col("tokens"), F.lit(1.0)).alias("chance"))
     chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
     return (rows.join(chances, list(ATTRIBUTES), "left")
             .select(F.col("doc").alias(key), *ATTRIBUTES, "tokens", chance.alias("probability"),

@@ -190,6 +190,13 @@ def test_mix_meets_its_targets(spark):
     assert len(mixed) == 4001 and [r.chosen for r in mixed if r.doc_id is None] == [True]
 
 
+def test_a_tiny_source_does_not_thin_out_the_others(spark):
+    rows = [(n, words(n, 20), "big") for n in range(2000)] + [(5000, "four words in all", "tiny")]
+    mixed = mixing.mix_documents(documents(spark, rows)).collect()
+    assert sum(r.chosen for r in mixed if r.source == "big") >= 1980
+    assert [r.probability for r in mixed if r.source == "tiny"] == [1.0]
+
+
 def test_toxicity_learns_from_labels(spark):
     draw, rows, labels = random.Random(1), [], []
     for n in range(900):
