@@ -24,7 +24,7 @@ SITE_RULES = (
 
 
 def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that many sources share."""
+    """Every document without the lines that many sources share and without copied passages."""
     return line_dedup.remove_shared_lines(read_table(spark, tables_dir, "documents"))
 
 

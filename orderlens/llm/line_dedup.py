@@ -4,6 +4,9 @@ For every line the number of different sites that carry it is estimated by a
 HyperLogLog sketch. Sketches of the same line merge by aggregation, so a line
 that a third of all documents hold costs one small sketch per task. Only lines
 whose estimate is too close to the threshold are counted exactly.
+
+Short lines recur by chance, long ones are copied: a long line counts as shared
+as soon as a second document holds it, on whatever site.
 """
 
 from __future__ import annotations
@@ -14,36 +17,46 @@ from pyspark.sql import functions as F
 from orderlens.llm.tables import written
 
 MIN_SITES = 8
+LONG_WORDS = 50  # lines of more words are long
 SKETCH_BITS = 12
 NEAR = 0.1  # estimates within this share of the threshold are counted exactly: six errors
 
 
 def _lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """One row per line that is not blank: document, place in it, site and 96 bits of hash."""
+    """One row per line that is not blank: document, place, site, 96 bits of hash, and if it is long."""
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
                        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                        F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     line = F.trim("line")
-    return rows.filter(line != "").select("doc", "version", "site", "place",
-                                          F.xxhash64(line).alias("h1"), F.hash(line).alias("h2"))
+    # So many words need twice as many characters, which spares most lines the count.
+    long = (F.length(line) > 2 * LONG_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > LONG_WORDS)
+    return rows.filter(line != "").select("doc", "version", "site", "place", F.xxhash64(line).alias("h1"),
+                                          F.hash(line).alias("h2"), long.alias("long"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` sites, with the first place of each.
+    """Hashes of shared lines, with the first place of each.
 
-    ``sites`` is the estimate, or the exact number where the estimate was near
-    the threshold.
+    These are the lines on at least ``min_sites`` sites and the long lines in at
+    least two documents. ``sites`` is the estimate, or the exact number where
+    the estimate was near the threshold and decides.
     """
+    document = F.struct("doc", "version")
     spread = (lines.groupBy("h1", "h2")
               .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"),
-                   F.min(F.struct("doc", "version", "place")).alias("first"))
-              .withColumn("sites", F.hll_sketch_estimate("sketch")).drop("sketch"))
-    likely = written(spread.filter(F.col("sites") >= min_sites * (1 - NEAR)), "shared-lines")
-    near = likely.filter(F.col("sites") <= min_sites * (1 + NEAR))
+                   F.min(F.struct("doc", "version", "place")).alias("first"),
+                   F.max(F.when(F.col("long"), document)).alias("last"))
+              .withColumn("sites", F.hll_sketch_estimate("sketch"))
+              .withColumn("copied", F.col("last").isNotNull()
+                          & ~F.col("last").eqNullSafe(F.struct("first.doc", "first.version")))
+              .drop("sketch", "last"))
+    likely = written(spread.filter(F.col("copied") | (F.col("sites") >= min_sites * (1 - NEAR))),
+                     "shared-lines")
+    near = likely.filter(~F.col("copied") & (F.col("sites") <= min_sites * (1 + NEAR)))
     exact = (lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi")
              .groupBy("h1", "h2", "site").agg(F.lit(1).alias("one"))
              .groupBy("h1", "h2").agg(F.count("*").alias("sites")))
-    sure = likely.filter(F.col("sites") > min_sites * (1 + NEAR))
+    sure = likely.filter(F.col("copied") | (F.col("sites") > min_sites * (1 + NEAR)))
     return sure.unionByName(near.drop("sites").join(exact.filter(F.col("sites") >= min_sites),
                                                     ["h1", "h2"]))
 
@@ -78,8 +91,9 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, key: str =
                         text: str = "text", site: str = "source") -> DataFrame:
     """One row per input row: key, ``cleaned`` text, ``n_lines`` and ``n_removed``.
 
-    A line found on ``min_sites`` sites or more stays where it comes first (by
-    key, then place) and goes everywhere else; lines are compared without
+    A line found on ``min_sites`` sites or more, or one of over 50 words found
+    in two documents or more, stays where it comes first (by key, then place)
+    and goes everywhere else; lines are compared without
     spaces around them. Blank lines always stay. Null texts stay null with 0
     lines. A null site counts as one site. Repeated rows all keep what the
     first of them keeps; other columns are left out.

@@ -92,6 +92,16 @@ def test_shared_lines_stay_once(spark):
     assert result[53].cleaned == "two sites" and result[3].n_removed == 2 and result[3].n_lines == 3
 
 
+def test_long_lines_stay_once_from_the_second_document_on(spark):
+    copied, long, short = words(1, 51), words(2, 51), words(3, 50)
+    rows = [(1, f"{copied}\n{short}", "a"), (2, f"own\n{copied}\n{short}", "b"), (3, f"{copied}\nown", "b"),
+            (4, f"{long}\n{long}", "a"), (5, long.upper(), "a"), (5, long.upper(), "a"), (None, copied, None)]
+    result = line_dedup.remove_shared_lines(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.cleaned) for r in result) == [
+        (0, copied), (1, short), (2, f"own\n{short}"), (3, "own"), (4, f"{long}\n{long}"),
+        (5, long.upper()), (5, long.upper())]
+
+
 def near_copies():
     base = words(9, 120).split()
     for n in range(40):  # edited copies: each differs from the original in a few places
