@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens
 from orderlens.llm.tables import bounded_batches, read_table, written
 
-LEAST_LEFT = 0.2  # share of its characters that a document keeps if shared lines go
-
 
 def _chosen(docs: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
     """The rows of ``docs`` whose key has a verdict that says keep."""
@@ -29,9 +27,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that many sources share; what hardly keeps any text goes."""
-    cleaned = (line_dedup.with_cleaned(docs)
-               .filter(F.length("cleaned") >= LEAST_LEFT * F.length("text")))
+    """Documents without shared lines; only those without a word of their own go."""
+    cleaned = line_dedup.with_cleaned(docs).filter(F.col("cleaned").rlike(r"\S"))
     changed = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
     return cleaned.select(*(changed[name].alias(name) if name in changed else F.col(name)
                             for name in docs.columns))

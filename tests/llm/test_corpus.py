@@ -236,6 +236,14 @@ def test_pipeline_keeps_columns_and_one_copy(spark, scratch_dir):
     assert {r.round_trip for r in corpus_pipeline.run(spark, folder).collect()} == {True}
 
 
+def test_pipeline_keeps_what_is_left_without_shared_lines(spark):
+    notice = "\n".join(words(n, 45) for n in range(500, 510))
+    rows = [(n, f"{notice}\n{words(n, 5)}", f"s{n}") for n in range(10)] + [(20, f"{notice}\n ", "s1")]
+    left = corpus_pipeline.drop_shared_lines(spark, documents(spark, rows), "").collect()
+    assert {r.doc_id: r.text for r in left if r.doc_id} == {n: words(n, 5) for n in range(1, 10)}
+    assert [r.text for r in left if r.doc_id == 0] == [rows[0][1]]
+
+
 def test_operators_take_empty_tables(spark):
     empty = documents(spark, [])
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
