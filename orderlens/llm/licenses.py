@@ -1,17 +1,18 @@
 """Licences of files: matched by their notices, otherwise inherited from the nearest directory.
 
-Every line of every file is compared with licence templates by the cosine of
-their TF-IDF vectors. A file without a notice of its own takes the licence that
-a licence file (LICENSE, COPYING, NOTICE ...) declares for the nearest directory
-above it.
+Passages of every file are compared with licence templates by the cosine of
+their TF-IDF vectors: each line, and windows of a template's length over all
+words of the text, which find notices inside longer lines and across line
+breaks. A file without a notice of its own takes the licence that a licence file
+(LICENSE, COPYING, NOTICE ...) declares for the nearest directory above it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, deque
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ from orderlens.llm.tables import written
 LEAST_COSINE = 0.6
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|notice|copyright)(?:[.-].*)?$"
 
+# Reserved rights often stand beside a notice that grants a licence, which then counts.
+RESERVED = "Proprietary"
+
 # Usual notices by SPDX identifier, short and long forms.
 TEMPLATES = {
     "Apache-2.0": (
@@ -49,7 +53,7 @@ TEMPLATES = {
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met."),
-    "Proprietary": ("All rights reserved.",),
+    RESERVED: ("All rights reserved.",),
 }
 
 WORD = re.compile(r"\w+")
@@ -63,41 +67,62 @@ def words_of(text: str) -> list[str]:
 
 
 class Matcher:
-    """Compares lines with the templates by TF-IDF cosine."""
+    """Compares passages of texts with the templates by TF-IDF cosine."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], weights: Mapping[str, float],
                  unseen: float):
         self.weights, self.unseen = weights, unseen
-        self.templates = [(name, *self._vector(text))
-                          for name, texts in templates.items() for text in texts]
-        # A line can only reach the least cosine if it holds one of the template's
+        notices = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, *self._vector(words), len(words)) for name, words in notices]
+        self.vocabulary = {word for _, words in notices for word in words}
+        # A passage can only reach the least cosine if it holds one of the template's
         # heavier words; every other word of the templates may be missing.
         self.telling = set()
-        for _, vector, length in self.templates:
+        for _, vector, length, _ in self.templates:
             rest, limit = 0.0, (LEAST_COSINE * length) ** 2
             for word, value in sorted(vector.items(), key=lambda item: item[1]):
                 rest += value * value
                 if rest >= limit:
                     self.telling.add(word)
-        self.longest = max(map(len, self.telling), default=0)
 
-    def _vector(self, text: str) -> tuple[dict[str, float], float]:
+    def _vector(self, words: list[str]) -> tuple[dict[str, float], float]:
         vector = {word: times * self.weights.get(word, self.unseen)
-                  for word, times in Counter(words_of(text)).items()}
+                  for word, times in Counter(words).items()}
         return vector, math.sqrt(sum(value * value for value in vector.values()))
 
+    def _cosine(self, words: list[str], template: dict[str, float], size: float) -> float:
+        vector, length = self._vector(words)
+        return sum(value * vector.get(word, 0.0) for word, value in template.items()) / (length * size)
+
+    def _matches(self, text: str) -> Iterator[tuple[float, str]]:
+        """Cosine and name of the template for every passage that may be close enough."""
+        words = words_of(text)
+        if self.telling.isdisjoint(words):
+            return
+        for line in map(words_of, text.split("\n")):
+            if not self.telling.isdisjoint(line):
+                for name, template, size, _ in self.templates:
+                    yield self._cosine(line, template, size), name
+        known = [(place, word) for place, word in enumerate(words) if word in self.vocabulary]
+        for name, template, size, count in self.templates:
+            # The part of the template that a window holds bounds its cosine. Windows end
+            # with a word of the template, unless the text before it is too short.
+            held, inside = 0.0, deque()
+            for place, word in known:
+                if word in template:
+                    inside.append((place, template[word] ** 2))
+                    held += template[word] ** 2
+                    while inside[0][0] <= place - count:
+                        held -= inside.popleft()[1]
+                    if held >= (LEAST_COSINE * size) ** 2 * (1 - 1e-9):
+                        start = max(0, place - count + 1)
+                        yield self._cosine(words[start:start + count], template, size), name
+
     def best(self, text: str | None) -> tuple[str, float] | None:
-        """The template closest to any line of the text, if it is close enough."""
-        found = (LEAST_COSINE, None)
-        for line in (text or "").split("\n"):
-            if self.telling.isdisjoint(words_of(line)):
-                continue
-            vector, length = self._vector(line)
-            for name, template, size in self.templates:
-                dot = sum(value * vector.get(word, 0.0) for word, value in template.items())
-                found = max(found, (dot / (length * size), name),
-                            key=lambda match: (match[0], match[1] or ""))
-        return (found[1], found[0]) if found[1] else None
+        """The template closest to any passage of the text, if it is close enough."""
+        close = (match for match in self._matches(text or "") if match[0] >= LEAST_COSINE)
+        found = max(close, key=lambda match: (match[1] != RESERVED, *match), default=None)
+        return found and (found[1], found[0])
 
 
 def word_weights(files: DataFrame, templates: Mapping[str, tuple[str, ...]]

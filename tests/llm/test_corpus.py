@@ -191,6 +191,20 @@ def test_licenses_are_matched_and_inherited(spark):
                      4: (None, None), 5: (None, None), 6: ("Proprietary", "a/y.py")}
 
 
+def test_licenses_are_found_inside_lines_and_across_them(spark):
+    # Made-up files around the wording of usual notices.
+    files = spark.createDataFrame([
+        (1, "a/x.py", f"{words(1, 40)} Copyright 2020 Some Authors. All rights reserved. The files in this "
+                      f"directory and below are released under the MIT License. {words(2, 40)}"),
+        (2, "a/y.py", "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of "
+                      "this\n# software and associated\n# documentation files."),
+        (3, "a/z.py", f"MIT {words(3, 40)} license"), (4, "b/LICENSE", f"{words(4, 30)} all rights reserved"),
+        (5, "b/x.py", words(5, 30))], "file_id int, path string, text string")
+    found = {r.file_id: (r.license, r.found_in) for r in licenses.scan_licenses(files).collect()}
+    assert found == {1: ("MIT", "a/x.py"), 2: ("MIT", "a/y.py"), 3: (None, None),
+                     4: ("Proprietary", "b/LICENSE"), 5: ("Proprietary", "b/")}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(n, words(n, 20), "big" if n % 4 else "small") for n in range(4000)] + [(None, None, None)]
     mixed = mixing.mix_documents(documents(spark, rows), {"source": {"big": 0.5, "small": 0.5}, "lang": 1.0,
