@@ -7,6 +7,8 @@ return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,18 @@ from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens
 from orderlens.llm.tables import bounded_batches, read_table, written
 
 
-def _chosen(docs: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
-    """The rows of ``docs`` whose key has a verdict that says keep."""
-    keys = verdicts.filter(keep).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["kept_id"]), "left_semi")
+def _chosen(docs: DataFrame, judge: Callable[..., DataFrame], keep: Column) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` says to keep, as ``row`` with their ``mark``.
+
+    The mark is id and text, as ids may be null or stand for several texts. Null
+    ids come last in its order.
+    """
+    mark = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                    F.xxhash64("text").alias("version")).alias("mark")
+    verdicts = judge(docs.select(mark, *(name for name in docs.columns if name != "mark")), key="mark")
+    kept = verdicts.filter(keep).select(F.col("mark").alias("kept")).distinct()
+    rows = docs.select(mark, F.struct("*").alias("row"))
+    return rows.join(kept, rows["mark"].eqNullSafe(kept["kept"]), "left_semi")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,15 +45,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    classes = near_dups.near_duplicates(docs)
-    first = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return _chosen(docs, classes, first).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
+    first = F.col("mark").eqNullSafe(F.col("class_id"))
+    return _chosen(docs, near_dups.near_duplicates, first).dropDuplicates(["mark"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn so that no single source dominates."""
-    return _chosen(docs, mixing.mix_documents(docs), F.col("chosen"))
+    return _chosen(docs, mixing.mix_documents, F.col("chosen")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -258,6 +258,15 @@ def test_pipeline_keeps_what_is_left_without_shared_lines(spark):
     assert [r.text for r in left if r.doc_id == 0] == [rows[0][1]]
 
 
+def test_pipeline_keeps_different_texts_without_or_under_one_id(spark):
+    rows = [(None, words(1, 50), "a"), (None, words(2, 50), "a"), (7, words(3, 50), "a"), (7, words(4, 50), "b"),
+            (7, words(4, 50), "b"), (None, words(4, 50), "a"), (8, words(3, 50), "a")]
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted(
+        [(0, words(1, 50)), (0, words(2, 50)), (7, words(3, 50)), (7, words(4, 50))])
+    assert corpus_pipeline.mix_sources(spark, left, "").columns == documents(spark, []).columns
+
+
 def test_operators_take_empty_tables(spark):
     empty = documents(spark, [])
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
