@@ -92,6 +92,10 @@ def search_block(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, que
     """(query id, row id, score) of each query's best rows in one block; ties to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, values = ids[order], values[order]
+    repeated = (ids[1:] == ids[:-1]) & (values[1:] == values[:-1]).all(axis=1)
+    if repeated.any():
+        fresh = np.append(True, ~repeated)
+        ids, values = ids[fresh], values[fresh]
     index, found = BitSlices(values), []
     for query_id, query in zip(query_ids, queries):
         allowed = index.all.copy()
@@ -119,7 +123,8 @@ def top_k(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "vec
     scores go to the smaller key. Vectors that are null or empty or hold null or
     non-finite components take no part, nor do rows without a key; vectors of
     different lengths are not compared. Rows with the query's own key are
-    skipped. Other columns are left out. Scores must fit 64 bits.
+    skipped. A key stands for one vector; rows that repeat both count once.
+    Other columns are left out. Scores must fit 64 bits.
 
     Rows and queries are dealt into blocks of bounded size, and every block of
     queries meets every block of rows once.
@@ -138,7 +143,7 @@ def top_k(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "vec
                         F.col("shard").cast("int").alias("shard")))
 
     both = dealt(rows, "block", blocks, "shard", shards, False).unionByName(
-        dealt(rows.filter("asks"), "shard", shards, "block", blocks, True))
+        dealt(rows.filter("asks").dropDuplicates(["id", "parts"]), "shard", shards, "block", blocks, True))
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()

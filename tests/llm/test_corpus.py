@@ -168,6 +168,14 @@ def test_top_k_equals_brute_force(spark):
             (rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    vectors = [(n, [float(n), 1.0]) for n in range(12)]
+    df = spark.createDataFrame([*vectors, vectors[0], vectors[1], vectors[1]],
+                               "vec_id bigint, embedding array<float>")
+    found = top_k.top_k(df, F.col("vec_id") == 0, 5).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(n, n) for n in range(1, 6)]
+
+
 def test_url_rules_and_terms(spark):
     rules = [urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/")]
     rows = {"http://A.Example.com/en/x?q": "block", "https://notexample.com/en/": "allow",
