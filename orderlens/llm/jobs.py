@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of corpus tables, each giving its whole result.
 
 ``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html)
-and ``embeddings.parquet`` (vec_id, embedding, label).
+``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html),
+``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (line_dedup, mixing, near_dups, quality_rules, tokens, top_k, toxicity,
-                           urls)
+from orderlens.llm import (decontamination, line_dedup, mixing, near_dups, quality_rules, tokens, top_k,
+                           toxicity, urls)
 from orderlens.llm.tables import read_table
 
 SITE_RULES = (
@@ -80,3 +80,12 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability in a mix with toned-down large sources, and the draw."""
     return mixing.mix_documents(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of a benchmark item, and of how many items."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    hit = decontamination.hit_words(F.col("spans"))
+    return decontamination.find_benchmark(docs, items).select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
