@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (decontamination, line_dedup, mixing, near_dups, quality_rules, tokens, top_k,
-                           toxicity, urls)
+                           toxicity, urls, whitening)
 from orderlens.llm.tables import read_table
 
 SITE_RULES = (
@@ -89,3 +89,9 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_benchmark(docs, items).select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight principal components, scaled to variance 1."""
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
