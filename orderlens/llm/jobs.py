@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (decontamination, line_dedup, mixing, near_dups, quality_rules, tokens, top_k,
-                           toxicity, urls, whitening)
+from orderlens.llm import (collocations, decontamination, line_dedup, mixing, near_dups, quality_rules,
+                           tokens, top_k, toxicity, urls, whitening)
 from orderlens.llm.tables import read_table
 
 SITE_RULES = (
@@ -95,3 +95,8 @@ def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector on the eight principal components, scaled to variance 1."""
     whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
     return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
