@@ -15,7 +15,7 @@ after exact counting.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from zlib import crc32
 
@@ -57,7 +57,7 @@ def chunks(text: bytes, overlap: int, mean_words: int, marks: dict[bytes, int])
 
     The text ends with breaks enough to make up the last overlap.
     """
-    words = [word for word in text.translate(_SIGNS).replace(BREAK, b" \xff ").split(b" ") if word]
+    words = text.translate(_SIGNS).replace(BREAK, b" \xff ").split()
     if not words:
         return
     words += [BREAK] * overlap
@@ -121,70 +121,83 @@ class _Numbers(dict):
         return number
 
 
-def _count(rows: list[tuple[str, bytes, int]], size: int, overlap: int, frequent: np.ndarray | None
-           ) -> pa.RecordBatch:
-    """Language, phrase and count of the phrases of ``size`` words in (language, chunk, frequency)."""
-    words, langs, numbers, parts = [], [], {}, []
-    for lang, chunk, _ in rows:
-        own = numbers.get(lang)
-        if own is None:
-            own = numbers[lang] = _Numbers(lang, words, langs)
-        split = chunk.split(b" ")
-        parts.append(np.fromiter(map(own.__getitem__, split), np.int64, len(split)))
-    lengths, codes = np.array([len(part) for part in parts]), np.concatenate(parts)
-    # A phrase counts in the chunk in which it starts before the overlap, and holds no break.
-    inside = np.ones(len(codes), bool)
-    for back in range(1, overlap + 1):
-        inside[np.cumsum(lengths) - back] = False
-    starts = np.flatnonzero(inside)
-    is_word = np.array([word != BREAK for word in words])
-    for at in range(size):
-        starts = starts[is_word[codes[starts + at]]]
-    if frequent is not None:
-        hashes = np.fromiter(map(crc32, words), np.int64, len(words))
-        for first in (0, 1):
-            place = _place((hashes[codes[starts + first + at]] for at in range(size - 1)), 0)
-            starts = starts[frequent[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) == 1]
-    keys = codes[starts]
-    for at in range(1, size):
-        if at > 1:  # numbers stay below the square of the number of words
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * len(words) + codes[starts + at]
-    order = np.argsort(keys)
-    keys, starts = keys[order], starts[order]
-    groups = np.flatnonzero(np.diff(keys, prepend=-1))
-    times = np.repeat(np.array([times for _, _, times in rows]), lengths)[starts]
-    totals = np.add.reduceat(times, groups) if len(groups) else groups
-    firsts = codes[starts[groups][:, None] + np.arange(size)]
-    texts = pa.array([word if word != BREAK else b"" for word in words], pa.binary()).cast(pa.string())
-    columns = [texts.take(pa.array(column)) for column in firsts.T]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()).take(pa.array(firsts[:, 0])), pc.binary_join_element_wise(*columns, " "),
-         pa.array(totals, pa.int64())], ["lang", "phrase", "times"])
-
-
-def phrase_counts(dictionary: DataFrame, size: int, longest: int, frequent: DataFrame | None = None) -> DataFrame:
-    """How often each phrase of ``size`` words occurs, by language.
+class _Chunks:
+    """Chunks as one sequence of word numbers, with how often each word's chunk occurs."""
+
+    def __init__(self, rows: list[tuple[str, bytes, int]], overlap: int):
+        self.words, self.langs, numbers, parts = [], [], {}, []
+        for lang, chunk, _ in rows:
+            own = numbers.get(lang)
+            if own is None:
+                own = numbers[lang] = _Numbers(lang, self.words, self.langs)
+            split = chunk.split(b" ")
+            parts.append(np.fromiter(map(own.__getitem__, split), np.int64, len(split)))
+        lengths, self.codes = np.array([len(part) for part in parts]), np.concatenate(parts)
+        self.times = np.repeat(np.array([times for _, _, times in rows]), lengths)
+        # A phrase counts in the chunk in which it starts before the overlap.
+        inside = np.ones(len(self.codes), bool)
+        for back in range(1, overlap + 1):
+            inside[np.cumsum(lengths) - back] = False
+        self.starts = np.flatnonzero(inside)
+
+    def count(self, size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
+        """Language, phrase, size and count of the phrases of ``size`` words."""
+        words, codes, starts = self.words, self.codes, self.starts
+        is_word = np.array([word != BREAK for word in words])
+        for at in range(size):
+            starts = starts[is_word[codes[starts + at]]]
+        if frequent is not None:
+            hashes = np.fromiter(map(crc32, words), np.int64, len(words))
+            for first in (0, 1):
+                place = _place((hashes[codes[starts + first + at]] for at in range(size - 1)), 0)
+                starts = starts[frequent[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) == 1]
+        keys = codes[starts]
+        for at in range(1, size):
+            if at > 1:  # numbers stay below the square of the number of words
+                keys = np.unique(keys, return_inverse=True)[1]
+            keys = keys * len(words) + codes[starts + at]
+        order = np.argsort(keys)
+        keys, starts = keys[order], starts[order]
+        groups = np.flatnonzero(np.diff(keys, prepend=-1))
+        totals = np.add.reduceat(self.times[starts], groups) if len(groups) else groups
+        firsts = codes[starts[groups][:, None] + np.arange(size)]
+        texts = pa.array([word if word != BREAK else b"" for word in words], pa.binary()).cast(pa.string())
+        columns = [texts.take(pa.array(column)) for column in firsts.T]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.langs, pa.string()).take(pa.array(firsts[:, 0])),
+             pc.binary_join_element_wise(*columns, " "), pa.array(np.full(len(groups), size, np.int32)),
+             pa.array(totals, pa.int64())], ["lang", "phrase", "size", "times"])
+
+
+def phrase_counts(dictionary: DataFrame, sizes: Sequence[int], longest: int, frequent: DataFrame | None = None
+                  ) -> DataFrame:
+    """How often each phrase of so many words occurs, by language.
 
     With ``frequent``, the frequent phrases of one word less, those that can't be
     frequent themselves may be missing.
     """
     bits = None if frequent is None else dictionary.sparkSession.sparkContext.broadcast(_bitmap(frequent))
 
-    def count(batches):
-        known, rows, gathered = bits and bits.value, [], 0
+    def gathered(batches):
+        rows, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 rows.append(row)
-                gathered += len(row[1])
-                if gathered >= COUNTED_BYTES:
-                    yield _count(rows, size, longest - 1, known)
-                    rows, gathered = [], 0
+                size += len(row[1])
+                if size >= COUNTED_BYTES:
+                    yield _Chunks(rows, longest - 1)
+                    rows, size = [], 0
         if rows:
-            yield _count(rows, size, longest - 1, known)
+            yield _Chunks(rows, longest - 1)
+
+    def count(batches):
+        for chunks_read in gathered(batches):
+            for size in sizes:
+                yield chunks_read.count(size, bits and bits.value)
 
-    return (dictionary.select("lang", "chunk", "times").mapInArrow(count, "lang string, phrase string, times bigint")
-            .groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
+    counts = dictionary.select("lang", "chunk", "times").mapInArrow(
+        count, "lang string, phrase string, size int, times bigint")
+    return counts.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
 
 
 def _words(phrase: str, begin: Column | int, count: Column) -> Column:
@@ -193,9 +206,7 @@ def _words(phrase: str, begin: Column | int, count: Column) -> Column:
 
 def _score(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Candidates with the count of both parts at their lowest-scoring cut, and that score."""
-    size = F.size(F.split("phrase", " "))
-    cuts = (candidates.select("lang", "phrase", "a", size.alias("size"), F.explode(F.sequence(F.lit(1), size - 1))
-                              .alias("cut"))
+    cuts = (candidates.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
             .select("lang", "phrase", "a", "cut", _words("phrase", 1, F.col("cut")).alias("left"),
                     _words("phrase", F.col("cut") + 1, F.col("size") - F.col("cut")).alias("right")))
     both = (cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"])
@@ -209,11 +220,9 @@ def _score(candidates: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _inner(candidates: DataFrame) -> DataFrame:
     """The phrases of two words or more inside longer candidates, with the highest count of these."""
-    size = F.size(F.split("phrase", " "))
-    shorter = candidates.filter(size > 2).select("lang", "phrase", "a", size.alias("size"),
-                                                 F.explode(F.sequence(F.lit(2), size - 1)).alias("count"))
-    return (shorter.select("lang", "phrase", "a", "count",
-                           F.explode(F.sequence(F.lit(1), F.col("size") - F.col("count") + 1)).alias("begin"))
+    shorter = candidates.filter("size > 2").select(
+        "*", F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("count"))
+    return (shorter.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("count") + 1)).alias("begin"))
             .select("lang", _words("phrase", F.col("begin"), F.col("count")).alias("phrase"), "a")
             .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
 
@@ -234,14 +243,16 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     dictionary = written(chunk_dictionary(docs, longest, chunk_words), "chunk-dictionary")
-    levels = [written(phrase_counts(dictionary, 1, longest), "word-counts")]
-    totals = levels[0].groupBy("lang").agg(F.sum("times").alias("n"))
-    frequent = F.col("times") >= min_count
-    for size in range(2, longest + 1):
-        levels.append(written(phrase_counts(dictionary, size, longest, levels[-1].filter(frequent)).filter(frequent),
-                              "phrase-counts"))
-    candidates = reduce(DataFrame.unionByName, levels[1:]).withColumnRenamed("times", "a")
-    counts = reduce(DataFrame.unionByName, [levels[0].filter(frequent), *levels[1:]])
+    enough = F.col("times") >= min_count
+    short = phrase_counts(dictionary, (1, 2), longest)
+    counts = written(short.filter((F.col("size") == 1) | enough), "phrase-counts")
+    totals = counts.filter("size = 1").groupBy("lang").agg(F.sum("times").alias("n"))
+    counts = counts.filter(enough)
+    for size in range(3, longest + 1):
+        longer = phrase_counts(dictionary, (size,), longest, counts.filter(F.col("size") == size - 1))
+        counts = counts.unionByName(written(longer.filter(enough), "phrase-counts"))
+    candidates = counts.filter("size > 1").withColumnRenamed("times", "a")
+    counts = counts.drop("size")
     kept = (_score(candidates, counts).join(_inner(candidates), ["lang", "phrase"], "left")
             .filter(F.col("longer").isNull() | (100 * F.col("longer") < INSIDE_PERCENT * F.col("a"))))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -60,7 +60,7 @@ def test_copied_passages_share_their_chunks():
 
 def test_scores_of_huge_counts_are_exact(spark):
     a, left, right = 3_000_000_019, 5_000_000_029, 7_000_000_001
-    candidates = spark.createDataFrame([("en", "x y", a)], "lang string, phrase string, a bigint")
+    candidates = spark.createDataFrame([("en", "x y", 2, a)], "lang string, phrase string, size int, a bigint")
     counts = spark.createDataFrame([("en", "x", left), ("en", "y", right)], "lang string, phrase string, times bigint")
     assert collocations._score(candidates, counts).first().score == 1_000_000 * a * a // (left * right)
 
