@@ -329,6 +329,12 @@ def policy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pol.policy_sweep(_lines(spark, tables_dir), runs)
 
 
+def policy_greedy_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reward of every stored setting's recommended actions, on all lines and on lines it never saw."""
+    runs = spark.read.parquet(table(tables_dir, "policy_runs"))
+    return pol.policy_greedy_value(_lines(spark, tables_dir), runs)
+
+
 def bottleneck_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned Q-values of the flagged categories."""
     return rec.bottleneck_policy(_lines(spark, tables_dir))

@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import DEFAULT_POLICY, FLAG, REWARD_WINDOW, PolicyParams
+from orderlens.config import ACTIONS, DEFAULT_POLICY, FLAG, REWARD_WINDOW, PolicyParams
 from orderlens.functions.columns import (
     action_name,
     best_action,
@@ -400,7 +400,12 @@ def params_from_row(row) -> PolicyParams:
 
 
 def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """One learned policy per stored setting, with the recommended action per category.
+    """One learned policy per stored setting, with the recommended action per category."""
+    return _swept(lines, runs)[1]
+
+
+def _swept(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The copy table of ``lines``, every run's policy, and what each run learned from.
 
     Settings reach the driver in groups of ``SWEEP_GROUP``; each run's step table
     is its own plan over one shared copy table, and the runs of a group are
@@ -411,16 +416,52 @@ def policy_sweep(lines: DataFrame, runs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(lines.sparkSession)
     copies = learner_copies(lines).checkpoint(eager=True)
     total = lines.count()
-    rows, tables = runs.toLocalIterator(), []
+    rows, groups = runs.toLocalIterator(), []
     while settings := list(islice(rows, SWEEP_GROUP)):
-        if tables:  # groups before this one are done before it is planned
-            tables[-1] = tables[-1].checkpoint(eager=True)
-        tables.append(_sweep_group(lines, copies, total, settings))
-    return reduce(DataFrame.unionByName, tables or [_sweep_group(lines, copies, total, [])])
+        if groups:  # groups before this one are done before it is planned
+            groups[-1] = tuple(part.checkpoint(eager=True) for part in groups[-1])
+        groups.append(_sweep_group(lines, copies, total, settings))
+    policies, seen = zip(*(groups or [_sweep_group(lines, copies, total, [])]))
+    return copies, reduce(DataFrame.unionByName, policies), reduce(DataFrame.unionByName, seen)
+
 
+def _reward_sums(steps: DataFrame, *keys: str) -> DataFrame:
+    """Lines and summed rewards with and without flagging, by ``keys``."""
+    return steps.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("reward_keep").alias("sum_keep"),
+                                    F.sum("reward_flag").alias("sum_flag"))
 
-def _sweep_group(lines: DataFrame, copies: DataFrame, total: int, settings: list) -> DataFrame:
-    """The learned policies of some settings, planned as one job."""
+
+def policy_greedy_value(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Mean reward that each run's recommended action would earn in every category.
+
+    ``mean_reward`` covers all of the category's lines, ``mean_reward_unseen``
+    those that the run did not learn from, each landed copy being its own line.
+    Rewards are whole numbers, so what a run has not seen is the exact
+    difference between the sums over all lines and over its sample; no line is
+    looked up twice. A run over every line has unseen none, with a null mean.
+    """
+    copies, policies, seen = _swept(lines, runs)
+    every = _reward_sums(copies, "category").withColumnRenamed("category", "_c")
+    seen = seen.toDF("_r", "_s", "seen", "seen_keep", "seen_flag")
+    joined = (policies.join(every, policies["category"].eqNullSafe(every["_c"]))
+              .join(seen, (policies["run_id"] == seen["_r"]) & policies["category"].eqNullSafe(seen["_s"]), "left"))
+    whole = F.col("run_id").isin([int(row["run_id"]) for row in runs.where("sample_size is null")
+                                 .select("run_id").toLocalIterator()])
+    flagged = F.col("best_action") == F.lit(ACTIONS[FLAG])
+    earned = F.when(flagged, F.col("sum_flag")).otherwise(F.col("sum_keep"))
+    earned_seen = F.when(flagged, F.col("seen_flag")).otherwise(F.col("seen_keep"))
+    unseen = F.when(whole, 0).otherwise(F.col("lines") - F.coalesce("seen", F.lit(0)))
+    return joined.select(
+        "run_id", "category", "best_action", "lines", (earned / F.col("lines")).alias("mean_reward"),
+        unseen.alias("unseen_lines"),
+        F.when(unseen > 0, (earned - F.coalesce(earned_seen, F.lit(0))) / unseen).alias("mean_reward_unseen"))
+
+
+def _sweep_group(lines: DataFrame, copies: DataFrame, total: int, settings: list) -> tuple[DataFrame, DataFrame]:
+    """The learned policies of some settings, planned as one job, and the rewards in their samples.
+
+    The samples' sums leave out runs over every line.
+    """
     parts, shared = [], []
     for row in settings:
         params, run_id = params_from_row(row), int(row["run_id"])
@@ -448,12 +489,16 @@ def _sweep_group(lines: DataFrame, copies: DataFrame, total: int, settings: list
     grid = grid.withColumn("run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in run_ids])))
     if steps is None:
         finals = grid.where(F.lit(False)).select("run_id", "category", *Q_COLUMNS)
+        seen = _reward_sums(copies.where(F.lit(False)).withColumn("run_id", F.lit(0).cast("bigint")),
+                            "run_id", "category")
     else:
+        sampled = [int(r["run_id"]) for r in settings if r["sample_size"] is not None]
+        seen = _reward_sums(steps.where(F.col("run_id").isin(sampled)), "run_id", "category")
         longest = max(total if p.sample_size is None else min(total, p.sample_size)
                       for p in (params_from_row(r) for r in settings))
         finals = final_values(steps, longest)
     table = _fill_grid(grid.select("run_id", "category", *Q_COLUMNS), finals, ["run_id", "category"])
-    return with_best_action(table)
+    return with_best_action(table), seen
 
 
 # Reference SQL (DuckDB) for tests, over views ``order_lines`` and ``policy_runs``.
