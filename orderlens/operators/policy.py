@@ -25,7 +25,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import ACTIONS, DEFAULT_POLICY, FLAG, REWARD_WINDOW, PolicyParams
@@ -129,39 +129,33 @@ def learner_steps(lines: DataFrame, params: PolicyParams = DEFAULT_POLICY, run_i
     return steps_from_copies(learner_copies(lines), params, run_id, all_steps, total=lines.count())
 
 
-def _group_starts(runs: np.ndarray, cats: np.ndarray) -> np.ndarray:
-    """True where a row's (run, category) differs from the previous row's."""
+def _groups(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Run, category and segment (0 where there is none) of each row, and where they change."""
+    runs, cats = pdf["run_id"].to_numpy(), pdf["category"].to_numpy(dtype=object)
+    segments = pdf["_segment"].to_numpy() if "_segment" in pdf.columns else np.zeros(len(pdf), dtype=np.int64)
     starts = np.ones(len(runs), dtype=bool)
     if len(runs) > 1:
         same_cat = np.array([a == b for a, b in zip(cats[1:], cats[:-1])], dtype=bool)
-        starts[1:] = (runs[1:] != runs[:-1]) | ~same_cat
-    return starts
+        starts[1:] = (runs[1:] != runs[:-1]) | (segments[1:] != segments[:-1]) | ~same_cat
+    return runs, cats, segments, starts
 
 
 def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.DataFrame]:
     """Apply the Q-update row by row; input sorted by (run_id, category, step).
 
-    State (three doubles) is reset whenever the (run, category) pair changes
-    and is carried across Arrow batches. Optional ``start_q_*`` columns give a
-    category's values before its first step here (0 when absent). Group
-    boundaries are found per batch with array operations; the loop itself
-    touches plain Python numbers only.
+    State (three doubles) is reset whenever the run, category or segment
+    changes and is carried across Arrow batches. Group boundaries are found per
+    batch with array operations; the loop itself touches plain Python numbers only.
     """
-    carried = None  # (run, category) of the last row seen
+    carried = None  # run, category and segment of the last row seen
     q0 = q1 = q2 = 0.0
     finals: list[tuple] = []
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
-        runs = pdf["run_id"].to_numpy()
-        cats = pdf["category"].to_numpy(dtype=object)
-        starts = _group_starts(runs, cats)
-        starts[0] = carried is None or carried != (runs[0], cats[0])
-        if "start_q_keep" in pdf.columns:
-            start = pdf[["start_q_keep", "start_q_upgrade", "start_q_flag"]].fillna(0.0).to_numpy().tolist()
-        else:
-            start = None
+        runs, cats, segments, starts = _groups(pdf)
+        starts[0] = carried is None or carried != (runs[0], cats[0], segments[0])
         explored = (pdf["u_explore"].to_numpy() < pdf["epsilon"].to_numpy())
         explored_l = explored.tolist()
         rand_action = pdf["explore_action"].to_numpy().tolist()
@@ -176,12 +170,9 @@ def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.Data
         for i in range(n):
             if starts_l[i]:
                 if final_only and carried is not None:
-                    finals.append((carried[0], carried[1], q0, q1, q2))
-                carried = (runs[i], cats[i])
-                if start is None:
-                    q0 = q1 = q2 = 0.0
-                else:
-                    q0, q1, q2 = start[i]
+                    finals.append((*carried, q0, q1, q2))
+                carried = (runs[i], cats[i], segments[i])
+                q0 = q1 = q2 = 0.0
             if explored_l[i]:
                 a = rand_action[i]
             else:
@@ -208,8 +199,8 @@ def _scan(batches: Iterator[pd.DataFrame], final_only: bool) -> Iterator[pd.Data
             })
     if final_only:
         if carried is not None:
-            finals.append((carried[0], carried[1], q0, q1, q2))
-        yield pd.DataFrame(finals, columns=["run_id", "category", *Q_COLUMNS])
+            finals.append((*carried, q0, q1, q2))
+        yield pd.DataFrame(finals, columns=["run_id", "category", "segment", *Q_COLUMNS])
 
 
 def _scan_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,15 +208,19 @@ def _scan_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _scan_final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (finals.drop(columns="segment") for finals in _scan_slices(batches))
+
+
+def _scan_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return _scan(batches, final_only=True)
 
 
-def _partitioned(steps: DataFrame) -> DataFrame:
-    # Every step of a (run, category) lands in one partition, in step order
-    # (the seeded key and identity give the same order as the step number).
+def _partitioned(steps: DataFrame, *slices: str) -> DataFrame:
+    # Every step of a (run, category), or of one slice of it, lands in one partition,
+    # in step order (the seeded key and identity give the same order as the step number).
     order = ["_key", *ID_COLUMNS] if "_key" in steps.columns else ["step"]
-    return (steps.repartition("run_id", "category")
-            .sortWithinPartitions("run_id", "category", *order))
+    keys = ["run_id", "category", *slices]
+    return steps.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def run_updates(steps: DataFrame) -> DataFrame:
@@ -248,21 +243,70 @@ def final_values(steps: DataFrame, longest_run: int | None = None) -> DataFrame:
     return _partitioned(steps).mapInPandas(_scan_final, FINAL_SCHEMA)
 
 
-# Steps per segment when a long run is scanned in segments.
-SEGMENT_STEPS = 100_000_000
+# Steps per segment when a long run is scanned in segments. With the default
+# settings two states of a category meet after 10,000 to 150,000 of its steps.
+SEGMENT_STEPS = 10_000_000
+
+SLICE_SCHEMA = "run_id bigint, category string, segment int, q_keep double, q_upgrade double, q_flag double"
+
+
+def _step(q: list[float], explored: bool, action: int, r_keep: int, r_flag: int, alpha: float, gamma: float) -> None:
+    """One step of ``_scan`` on the values ``q``."""
+    best = max(q)
+    a = action if explored else q.index(best)
+    q[a] = q[a] + alpha * ((r_flag if a == FLAG else r_keep) + gamma * best - q[a])
+
+
+def _scan_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Final values of every (run, category, segment), from its ``next_*`` values on.
+
+    The steps are also applied to the ``from_*`` values, whose final values are
+    known. Once both states are equal they stay equal, so the rest of the
+    segment is skipped and reported as ``met``.
+    """
+    fields = ["_explored", "explore_action", "reward_keep", "reward_flag", "alpha", "gamma"]
+    key, known, new, done = None, [], [], []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        pdf["_explored"] = pdf["u_explore"] < pdf["epsilon"]
+        runs, cats, segments, starts = _groups(pdf)
+        starts = np.flatnonzero(starts)
+        for begin, end in zip(starts, [*starts[1:], len(pdf)]):
+            here = (runs[begin], cats[begin], segments[begin])
+            if here != key:
+                if key is not None:
+                    done.append((*key, *new, known == new))
+                key = here
+                known, new = (pdf[[f"{side}_{c}" for c in Q_COLUMNS]].iloc[begin].tolist() for side in ("from", "next"))
+            if known == new:
+                continue
+            for step in zip(*(pdf[name].iloc[begin:end].tolist() for name in fields)):
+                _step(known, *step)
+                _step(new, *step)
+                if known == new:
+                    break
+    if key is not None:
+        done.append((*key, *new, known == new))
+    yield pd.DataFrame(done, columns=["run_id", "category", "segment", *Q_COLUMNS, "met"])
 
 
 def final_values_in_segments(steps: DataFrame, segments: int, work_dir: str) -> DataFrame:
-    """Final Q-values of long runs, scanned segment by segment with stored state.
-
-    A category's steps must be applied in order, so its work cannot be split
-    across tasks at once. Instead the key range (uniform hash keys, so equal
-    widths hold equal step counts) is cut into ``segments`` consecutive
-    slices; the steps are written once, partitioned by slice; and each slice
-    is scanned for all (run, category) pairs in parallel, starting from the
-    Q-values written after the previous slice. Every task then handles a
-    bounded part of even the largest category, sorts stay per slice, and a
-    lost executor costs one slice rather than the whole run.
+    """Final Q-values of long runs, with the steps of each category spread over many tasks.
+
+    A step needs the values left by the one before, but the values forget where
+    they came from: two scans of the same steps from different values end up
+    equal. So the key range (uniform hash keys, so equal widths hold equal step
+    counts) is cut into ``segments`` slices, and all slices of all categories are
+    first scanned at once, each from zero. Each slice is then scanned again from
+    the values its predecessor ended with, beside the scan from zero, until both
+    are equal; from there on the end already found holds. If every slice gets
+    there, all ends are those of a scan in one piece, to the last bit.
+
+    Where a slice doesn't, its end changes, and the next slice follows in another
+    round. Such rounds only take the first slice of a category whose start has
+    changed, so a run whose values never forget (with a discount of 1) costs three
+    scans in all, one slice after the other.
     """
     spark = steps.sparkSession
     width = float(1 << 63) / segments
@@ -270,24 +314,43 @@ def final_values_in_segments(steps: DataFrame, segments: int, work_dir: str) ->
     steps.withColumn("_segment", segment).write.mode("overwrite").partitionBy("_segment") \
         .parquet(f"{work_dir}/steps")
     stored = spark.read.parquet(f"{work_dir}/steps")
-    state = None
-    for index in range(segments):
-        part = stored.where(F.col("_segment") == F.lit(index)).drop("_segment")
-        if state is not None:
-            start = state.select(F.col("run_id").alias("_r"), F.col("category").alias("_c"),
-                                 *[F.col(c).alias(f"start_{c}") for c in Q_COLUMNS])
-            cond = (part["run_id"] == start["_r"]) & part["category"].eqNullSafe(start["_c"])
-            part = part.join(start, cond, "left").drop("_r", "_c")
-        finals = _partitioned(part).mapInPandas(_scan_final, FINAL_SCHEMA)
-        if state is not None:
-            untouched = state.join(finals.select(F.col("run_id").alias("_r"), F.col("category").alias("_c")),
-                                   (state["run_id"] == F.col("_r")) & state["category"].eqNullSafe(F.col("_c")),
-                                   "left_anti")
-            finals = untouched.unionByName(finals)
-        path = f"{work_dir}/state-{index}"
-        finals.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    return state
+
+    def kept(ends: DataFrame, name: str) -> DataFrame:
+        ends.write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    ends = kept(_partitioned(stored, "_segment").mapInPandas(_scan_slices, SLICE_SCHEMA)
+                .select("run_id", "category", "segment", *Q_COLUMNS, *[F.lit(0.0).alias(f"from_{c}") for c in Q_COLUMNS]),
+                "ends-0")
+    before = Window.partitionBy("run_id", "category").orderBy("segment")
+    for number in range(1, segments + 1):
+        moved = F.lit(False)
+        for c in Q_COLUMNS:
+            moved = moved | (F.col(f"next_{c}") != F.col(f"from_{c}"))
+        linked = (ends.select("*", *[F.lag(c, 1, 0.0).over(before).alias(f"next_{c}") for c in Q_COLUMNS])
+                  .withColumn("moved", moved))
+        if number > 1:
+            earlier = F.count_if("moved").over(before.rowsBetween(Window.unboundedPreceding, -1))
+            linked = linked.withColumn("moved", F.col("moved") & (earlier == 0))
+        linked = kept(linked, f"starts-{number}")
+        again = linked.where("moved")
+        if again.isEmpty():
+            break
+        starts = again.select(F.col("run_id").alias("_r"), F.col("category").alias("_c"), F.col("segment").alias("_s"),
+                              *[f"{side}_{c}" for side in ("from", "next") for c in Q_COLUMNS])
+        part = stored.join(starts, (stored["run_id"] == starts["_r"]) & stored["category"].eqNullSafe(starts["_c"])
+                           & (stored["_segment"] == starts["_s"])).drop("_r", "_c", "_s")
+        found = (_partitioned(part, "_segment").mapInPandas(_scan_again, f"{SLICE_SCHEMA}, met boolean")
+                 .toDF("_r", "_c", "_s", *[f"new_{c}" for c in Q_COLUMNS], "met"))
+        both = linked.join(found, (linked["run_id"] == found["_r"]) & linked["category"].eqNullSafe(found["_c"])
+                           & (linked["segment"] == found["_s"]), "left")
+        ends = kept(both.select(
+            "run_id", "category", "segment",
+            *[F.when(F.col("met") | ~F.col("moved"), F.col(c)).otherwise(F.col(f"new_{c}")).alias(c) for c in Q_COLUMNS],
+            *[F.when(F.col("moved"), F.col(f"next_{c}")).otherwise(F.col(f"from_{c}")).alias(f"from_{c}")
+              for c in Q_COLUMNS]), f"ends-{number}")
+    last = F.max_by(F.struct(*Q_COLUMNS), "segment").alias("q")
+    return ends.groupBy("run_id", "category").agg(last).select("run_id", "category", "q.*")
 
 
 def policy_grid(lines: DataFrame) -> DataFrame:

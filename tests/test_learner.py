@@ -1,6 +1,7 @@
 """The Q-learner: a hand-worked trace, a sequential brute-force learner, and its laws."""
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -142,17 +143,30 @@ def test_sweep_equals_one_run_at_a_time(spark):
             assert got[3] == r.best_action
 
 
-def test_segmented_scan_equals_single_pass(spark, monkeypatch):
+@pytest.mark.parametrize("params, forgets", [
+    (PolicyParams(learning_rate=0.5, discount=0.5, sample_size=None), True),
+    (PolicyParams(sample_size=None), False),  # the segments are far too short for these values to meet
+    (PolicyParams(discount=1.0, sample_size=None), False),
+])
+def test_parallel_segments_equal_a_single_pass(spark, monkeypatch, scratch_dir, params, forgets):
     lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
-    params = PolicyParams(sample_size=None)
     single = sorted(pol.learn_policy(lines, params).collect(), key=repr)
-    monkeypatch.setattr(pol, "SEGMENT_STEPS", 5000)
-    segmented = sorted(pol.learn_policy(lines, params).collect(), key=repr)
-    assert len(single) == len(segmented)
-    for a, b in zip(single, segmented):
-        assert a.category == b.category
-        assert (a.q_keep, a.q_upgrade, a.q_flag) == pytest.approx((b.q_keep, b.q_upgrade, b.q_flag),
-                                                                   rel=1e-12, abs=1e-12)
+    steps = pol.steps_from_copies(pol.learner_copies(lines), params, all_steps=False)
+    # One large category, a null one and small ones that are absent from some segments.
+    name = F.when(F.col("category").startswith("T"), "large").otherwise(F.nullif("category", F.lit(single[0].category)))
+    steps = steps.withColumn("category", F.when(F.xxhash64("_id_a") % 3 != 0, "large").otherwise(name))
+    whole = sorted(pol.final_values(steps).collect(), key=repr)
+    parts = sorted(pol.final_values_in_segments(steps, 6, scratch_dir).collect(), key=repr)
+    assert whole == parts  # to the last bit
+    rounds = len([name for name in os.listdir(scratch_dir) if name.startswith("ends-")])
+    if forgets:  # from zero, once more from the true start
+        large = spark.read.parquet(f"{scratch_dir}/ends-0").where("category = 'large'").orderBy("segment").collect()
+        after = spark.read.parquet(f"{scratch_dir}/ends-1").where("category = 'large'").orderBy("segment").collect()
+        assert len(large) == 6 and [r[:6] for r in large] == [r[:6] for r in after]
+    else:
+        assert rounds > 2
+    monkeypatch.setattr(pol, "SEGMENT_STEPS", 9000)
+    assert sorted(pol.learn_policy(lines, params).collect(), key=repr) == single
 
 
 def test_learning_curves_match_rolling_mean_of_the_log(spark):
