@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT_POLICY, REWARD_WINDOW, PolicyParams
 from orderlens.functions.columns import order_month as month_of, reward_keep
 from orderlens.operators import bottlenecks as bn
-from orderlens.operators import changes
+from orderlens.operators import changes, drivers, effects, history
 from orderlens.operators import kpis as kp
 from orderlens.operators import policy as pol
 from orderlens.operators import quality
@@ -223,6 +223,25 @@ def bottleneck_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.bottleneck_periods(kp.category_monthly_kpis(_lines(spark, tables_dir)))
 
 
+def late_rate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in the late rate, by what got later and what took a larger share."""
+    return drivers.late_rate_drivers(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("shipping_mode",)))
+
+
+def order_value_quantiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Median and high line amounts per category and month, from summaries that are stored and combined."""
+    path = out_dir or _output_dir(spark, tables_dir, "order_values")
+    drivers.value_summaries(_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return drivers.value_quantiles(spark.read.parquet(path))
+
+
+def category_kpi_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The category KPIs as of the end of every day; each run adds the days since the last one."""
+    lines = src.load_lines(spark, table(tables_dir, "order_lines"), keep=("received_at",))
+    return history.extend_kpi_history(lines, out_dir or _output_dir(spark, tables_dir, "kpi_history"))
+
+
 # Shipments, open orders and category names
 
 
@@ -238,6 +257,12 @@ def upgrade_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
         src.load_lines(spark, table(tables_dir, "order_lines"), keep=("days_real", "shipping_mode")))
 
 
+def upgrade_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, what sending all lines First Class instead of Standard Class would be worth."""
+    return effects.upgrade_value(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("shipping_mode",)))
+
+
 def stuck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that have not reached a final status, with their age and held sales."""
     return shipments.stuck_orders(_lines(spark, tables_dir))
@@ -400,3 +425,12 @@ def upload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads, lines = _uploads(spark, tables_dir), _lines(spark, tables_dir)
     merged = up.merge_order_uploads(lines, up.load_order_uploads(uploads), uploads)
     return changes.upload_impact(lines.distinct(), merged)
+
+
+def order_line_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each line with the time it held (replacing any previous table) and return it."""
+    uploads = _uploads(spark, tables_dir)
+    lines = src.load_lines(spark, table(tables_dir, "order_lines"), keep=("received_at",))
+    path = out_dir or _output_dir(spark, tables_dir, "line_history")
+    history.line_history(lines, up.load_order_uploads(uploads), uploads).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
