@@ -14,7 +14,8 @@ from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 @F.arrow_udf(StringType())
 def _plain_spelling(texts: pa.Array) -> pa.Array:
-    return pa.array([normalize("NFD", normalize("NFD", text).strip().casefold())
+    # Sigma has two small forms, one for the end of a word.
+    return pa.array([normalize("NFD", normalize("NFD", text).strip().lower().replace("ς", "σ"))
                      for text in texts.to_pylist()], pa.string())
 
 

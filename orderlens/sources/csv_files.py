@@ -83,7 +83,7 @@ def read_orders_csv_table(spark: SparkSession, path: str, encoding: str = LATIN_
                         + [StructField(_ODD_ROW, StringType())])
     raw = (reader().option("enforceSchema", False).option("columnNameOfCorruptRecord", _ODD_ROW)
            .schema(schema).csv(path))
-    beyond = F.expr(f"exists(slice({up.fields_sql(_ODD_ROW)}, {len(headers) + 1}, 1000000), f -> f != '')")
+    beyond = F.expr(f"exists(filter({up.fields_sql(_ODD_ROW)}, (f, place) -> place >= {len(headers)}), f -> f != '')")
     raw = raw.where(F.when(F.coalesce(beyond, F.lit(False)),
                            F.raise_error(F.lit("a row has a non-empty field beyond the header")))
                     .otherwise(F.lit(True)))

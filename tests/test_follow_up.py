@@ -67,6 +67,14 @@ def test_spellings_by_hand(lines):
                      "Café": ("Cafe\u0301", 1), "Cafe\u0301": ("Cafe\u0301", 1)}
 
 
+def test_only_letter_case_is_ignored(spark):
+    names = ["Straße", "Strasse", "STRASSE", "Strasse", "ΟΔΟΣ", "οδος", "οδοσ"]
+    lines = spark.createDataFrame([(name,) for name in names], "category string")
+    found = {r[0]: r[1] for r in spellings.category_spellings(lines).collect()}
+    assert found == {"Straße": "Straße", "Strasse": "Strasse", "STRASSE": "Strasse",
+                     "ΟΔΟΣ": "ΟΔΟΣ", "οδος": "ΟΔΟΣ", "οδοσ": "ΟΔΟΣ"}
+
+
 def test_periods_cross_the_year_and_end_at_a_gap(spark):
     months = [("a", month, late, 0.0, None) for month, late in
               (("2021-11", 16.0), ("2021-12", 20.0), ("2022-01", 17.0), ("2022-02", 15.0), ("2022-03", 16.0),
