@@ -164,24 +164,15 @@ class _Transducer:
 
     def __init__(self, rules: MergeRules):
         self.rules = rules
-        self.states: dict[tuple, dict] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        for state in self.states.values():
-            state.clear()  # states refer to each other
-        self.states.clear()
-        self.start = self._state((ROOT,))
-
-    def _state(self, places: tuple) -> dict:
-        """The transitions of a state by byte; under None, the places that define it."""
-        state = self.states.get(places)
-        if state is None:
-            state = self.states[places] = {None: places}
-        return state
+        # The transitions of a state by byte; under None, the places that define it.
+        self.start: dict = {None: (ROOT,)}
+        self.states: dict[tuple, dict] = {(ROOT,): self.start}
 
     def _step(self, state: dict, byte: int) -> tuple[dict, int]:
-        """Build the transition of ``state`` on ``byte``: the next state and the output."""
+        """Build the transition of ``state`` on ``byte``: the next state and the output.
+
+        Frequent states come up early and stay; once there are enough, new ones are not kept.
+        """
         rules, places, ended = self.rules, [], None
         for place in state[None]:
             child = rules.children.get((place & MASK) << 8 | byte)
@@ -195,15 +186,16 @@ class _Transducer:
                 places.append(place & ~MASK | child)
         places.append(ended)
         places, output = self.split_output(places)
-        state[byte] = step = self._state(tuple(places)), output
+        places = tuple(places)
+        following = self.states.get(places)
+        if following is None:
+            following = {None: places}
+            if len(self.states) >= MAX_STATES:
+                return following, output
+            self.states[places] = following
+        state[byte] = step = following, output
         return step
 
-    def begin(self) -> dict:
-        """The start state; the states are built anew once there are too many."""
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        return self.start
-
 
 class TokenTransducer(_Transducer):
     """Token ids: each transition gives the last token of the text up to there."""
@@ -222,7 +214,7 @@ class TokenTransducer(_Transducer):
         return found[::-1]
 
     def run(self, piece: bytes) -> tuple[int, ...]:
-        state, last, settled = self.begin(), [], []
+        state, last, settled = self.start, [], []
         for byte in piece:
             step = state.get(byte)
             state, token = step if step is not None else self._step(state, byte)
@@ -253,7 +245,7 @@ class CountTransducer(_Transducer):
         return [place - (least << 2 * BITS) for place in places], least
 
     def run(self, piece: bytes) -> int:
-        state, total = self.begin(), 0
+        state, total = self.start, 0
         for byte in piece:
             step = state.get(byte)
             state, settled = step if step is not None else self._step(state, byte)
@@ -262,7 +254,7 @@ class CountTransducer(_Transducer):
 
 
 class _Pieces(dict):
-    """Output by match of the split pattern, remembered for frequent pieces."""
+    """Output by match of the split pattern, remembered for the pieces seen first, the frequent ones among them."""
 
     cut = staticmethod(regex.compile(SPLIT_PATTERN).findall)
 
@@ -274,9 +266,7 @@ class _Pieces(dict):
         data, rules = piece.encode(), self.transducer.rules
         token = rules.ids.get(data) if rules.whole_pieces else None
         output = self.transducer.run(data) if token is None else self.single(token)
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        if len(piece) <= LONG_PIECE:
+        if len(piece) <= LONG_PIECE and len(self) < MAX_PIECES:
             self[piece] = output
         return output
 

@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.frames import computed_once
 from orderlens.llm.tables import written
 
 MIN_SITES = 8
 LONG_WORDS = 50  # lines of more words are long
 SKETCH_BITS = 12
+# Lines of these signs alone are blank; they don't count at either end of others.
+SPACES = " \t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000\ufeff" + "".join(
+    map(chr, range(0x2000, 0x200C)))
 NEAR = 0.1  # estimates within this share of the threshold are counted exactly: six errors
 
 
@@ -27,7 +31,7 @@ def _lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
                        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                        F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-    line = F.trim("line")
+    line = F.btrim("line", F.lit(SPACES))
     # So many words need twice as many characters, which spares most lines the count.
     long = (F.length(line) > 2 * LONG_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > LONG_WORDS)
     return rows.filter(line != "").select("doc", "version", "site", "place", F.xxhash64(line).alias("h1"),
@@ -63,26 +67,29 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 def with_cleaned(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id",
                  text: str = "text", site: str = "source") -> DataFrame:
-    """``docs`` with ``cleaned`` text, ``n_lines`` and ``n_removed``.
+    """Each row of ``docs`` as ``row``, with ``cleaned`` text, ``n_lines`` and ``n_removed``.
 
-    Columns of these names are replaced. See ``remove_shared_lines``.
+    See ``remove_shared_lines``.
     """
-    docs = docs.drop("cleaned", "n_lines", "n_removed")
     lines = _lines(docs, key, text, site)
     shared = written(shared_lines(lines, min_sites).select("h1", "h2", "first"), "site-lines")
     extra = (lines.join(shared, ["h1", "h2"])
              .filter(~F.struct("doc", "version", "place").eqNullSafe(F.col("first")))
-             .groupBy("doc", "version").agg(F.collect_set("place").alias("places"))
-             .select(F.struct("doc", "version").alias("gone_from"), F.col("places").alias("gone")))
-    joined = docs.join(extra, F.col("gone_from.doc").eqNullSafe(docs[key])
-                       & (F.col("gone_from.version") == F.xxhash64(docs[text])), "left")
-    parts = F.split(docs[text], "\n")
-    left = F.filter(parts, lambda line, place: ~F.array_contains("gone", place))
-    return joined.select(
-        *(docs[name] for name in docs.columns),
-        F.when(F.col("gone").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
+             .groupBy("doc", "version").agg(F.array_sort(F.collect_set("place")).alias("gone"))
+             .select(F.struct("doc", "version").alias("gone_from"), "gone"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"),
+                       F.split(F.col(text), "\n").alias("parts"))
+    joined = rows.join(extra, F.col("gone_from.doc").eqNullSafe(rows["doc"])
+                       & (F.col("gone_from.version") == F.xxhash64(rows["text"])), "left")
+    # What stays are the stretches between removed lines, which are cut out once each.
+    cuts = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size("parts")))
+    ready = computed_once(joined.withColumn("cuts", cuts), ["row", "text", "gone"], ["parts", "cuts"])
+    stretches = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda n: F.slice(
+        "parts", F.get("cuts", n - 1) + 2, F.get("cuts", n) - F.get("cuts", n - 1) - 1))
+    return ready.select(
+        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
         .alias("cleaned"),
-        F.coalesce(F.size(F.filter(parts, lambda line: F.trim(line) != "")), F.lit(0))
+        F.coalesce(F.size(F.filter("parts", lambda line: F.btrim(line, F.lit(SPACES)) != "")), F.lit(0))
         .alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
@@ -94,9 +101,9 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, key: str =
     A line found on ``min_sites`` sites or more, or one of over 50 words found
     in two documents or more, stays where it comes first (by key, then place)
     and goes everywhere else; lines are compared without
-    spaces around them. Blank lines always stay. Null texts stay null with 0
+    white space around them. Lines without a visible sign always stay. Null texts stay null with 0
     lines. A null site counts as one site. Repeated rows all keep what the
     first of them keeps; other columns are left out.
     """
     rows = with_cleaned(docs.select(key, text, site), min_sites, key, text, site)
-    return rows.select(key, "cleaned", "n_lines", "n_removed")
+    return rows.select(F.col("row")[key].alias(key), "cleaned", "n_lines", "n_removed")

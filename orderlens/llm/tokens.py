@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.frames import computed_once
 from orderlens.llm import bpe
 
 CHUNK = 1 << 16
@@ -118,6 +119,7 @@ def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str
     results; other columns are left out.
     """
     encoded = docs.select(F.col(key), token_ids(F.col(text), path).alias("ids"))
+    encoded = computed_once(encoded, [key], ["ids"])  # else decoding would encode again
     return encoded.withColumn("decoded", decoded_text(F.col("ids"), path))
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from orderlens.llm.tables import written
 
 MAX_LABELLED = 30_000  # labelled rows used for fitting, at most; drawn by a hash of the key
-MAX_TERMS = 5_000
 LEAST_TEXTS = 3
 STEMS = (4, 5, 6)
 NEARBY = 5
@@ -87,7 +86,10 @@ def with_features(rows: DataFrame, terms: frozenset[str], text: str = "text") ->
 
 
 def learned_terms(rows: DataFrame) -> frozenset[str]:
-    """Terms found mostly in toxic texts: at least three of them, and rare in the others."""
+    """Terms found mostly in toxic texts: at least three of them, and rare in the others.
+
+    All of them count. Their number is bounded by that of the labelled texts.
+    """
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def terms(texts: pa.Array) -> pa.Array:
@@ -101,8 +103,7 @@ def learned_terms(rows: DataFrame) -> frozenset[str]:
                                    F.count_if(F.col("toxic") == 0).alias("good"))
               .filter(F.col("bad") >= LEAST_TEXTS))
     lift = ((F.col("bad") + 0.5) / (sizes[0] + 1)) / ((F.col("good") + 0.5) / (sizes[1] + 1))
-    telling = (counts.filter(lift > 20).orderBy(F.desc("bad"), "good", "term").limit(MAX_TERMS))
-    return frozenset(row["term"] for row in telling.select("term").collect())
+    return frozenset(row["term"] for row in counts.filter(lift > 20).select("term").collect())
 
 
 class ToxicityModel:
@@ -139,9 +140,9 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column, key: str = "doc_id"
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & allowed).select(key, "toxic")
     share = min(1.0, MAX_LABELLED / max(1, known.count()))
-    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 53)) / (1 << 53)
     part = F.pmod(F.xxhash64(F.lit("part"), key), F.lit(5))
-    rows = written(known.filter(draw < int(share * 1_000_000))
+    rows = written(known.filter(draw < share)
                    .join(docs.select(key, "text").filter("text is not null"), key)
                    .select("toxic", "text", part.alias("part")), "labelled-texts")
     terms = learned_terms(rows.filter("part < 2"))

@@ -43,6 +43,9 @@ def test_tokens_equal_the_libraries_and_decode_to_the_text(spark):
         text = texts[row.doc_id] or ""
         assert row.ids == own.encode_ordinary(text) and row.decoded == text
 
+    plan = tokens.encode_documents(docs, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode(") == 1  # decoding takes the ids that are there
+
     path = tokens.vocabulary_path("byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
     for row in tokens.count_documents(docs, path).collect():
@@ -51,6 +54,17 @@ def test_tokens_equal_the_libraries_and_decode_to_the_text(spark):
         assert row.n_bytes == len(text.encode())
 
 
+def test_full_caches_change_nothing(monkeypatch):
+    path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    texts = [text or "" for text in ODD_TEXTS] + [words(n, 60) for n in range(20)]
+    plain = [bpe.Encoder(bpe.read_tiktoken(path)).encode(text) for text in texts]
+    monkeypatch.setattr(bpe, "MAX_STATES", 50)
+    monkeypatch.setattr(bpe, "MAX_PIECES", 10)
+    small = bpe.Encoder(bpe.read_tiktoken(path))
+    assert [small.encode(text) for text in texts] == plain
+    assert len(small) == 10 and len(small.transducer.states) == 50
+
+
 def test_chunks_of_any_size_count_the_same():
     counter = tokens.TextCounter(bpe.Counter(*bpe.read_json(tokens.vocabulary_path("byte_bpe_50k.json"))))
     for text in [text or "" for text in ODD_TEXTS] + [words(1, 200)]:
@@ -92,6 +106,35 @@ def test_shared_lines_stay_once(spark):
     assert result[53].cleaned == "two sites" and result[3].n_removed == 2 and result[3].n_lines == 3
 
 
+def test_blank_lines_stay_in_any_form(spark):
+    text = "menu\r\n\r\n\t\r\n\u3000\nmenu \r\nown {}\r"
+    rows = [(n, text.format(n), f"s{n}") for n in range(9)]
+    result = {r.doc_id: r for r in line_dedup.remove_shared_lines(documents(spark, rows)).collect()}
+    assert result[4].cleaned == "\r\n\t\r\n\u3000\nown 4\r" and (result[4].n_lines, result[4].n_removed) == (3, 2)
+
+
+def test_removed_lines_equal_a_plain_search(spark):
+    draw = random.Random(6)
+    rows = [(n, "\n".join(draw.choice(["a", " b", "c\t", "", " ", words(draw.randint(0, 30), 3)])
+                          for _ in range(draw.randint(0, 12))), f"s{draw.randint(0, 5)}") for n in range(40)]
+    sites, first = {}, {}
+    for key, text, site in rows:
+        for place, line in enumerate(text.split("\n")):
+            sites.setdefault(line.strip(), set()).add(site)
+            first.setdefault(line.strip(), (key, place))
+    for row in line_dedup.remove_shared_lines(documents(spark, rows), min_sites=4).collect():
+        assert row.cleaned == "\n".join(
+            line for place, line in enumerate(rows[row.doc_id][1].split("\n"))
+            if not line.strip() or len(sites[line.strip()]) < 4 or first[line.strip()] == (row.doc_id, place))
+
+
+def test_very_long_texts_with_shared_lines(spark):
+    passage = "\n".join(f"line {n}" for n in range(40_000))
+    rows = [(n, f"{passage}\nown {n}", f"s{n}") for n in range(9)]
+    result = {r.doc_id: r for r in line_dedup.remove_shared_lines(documents(spark, rows)).collect()}
+    assert result[0].cleaned == rows[0][1] and result[8].cleaned == "own 8" and result[8].n_removed == 40_000
+
+
 def test_long_lines_stay_once_from_the_second_document_on(spark):
     copied, long, short = words(1, 51), words(2, 51), words(3, 50)
     rows = [(1, f"{copied}\n{short}", "a"), (2, f"own\n{copied}\n{short}", "b"), (3, f"{copied}\nown", "b"),
@@ -250,9 +293,13 @@ def test_pipeline_keeps_columns_and_one_copy(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in corpus_pipeline.STAGES[:3]:
+    clashing = {name: F.concat(F.lit(name), F.col("doc_id")) for name in (
+        "gone", "gone_from", "failed", "n_lines", "n_words", "n_removed", "cleaned", "row", "mark", "kept", "parts")}
+    docs = docs.withColumns(clashing)
+    for name, stage in corpus_pipeline.STAGES[:4]:
         result = stage(spark, docs, folder)
         assert result.columns == docs.columns, name
+        assert all(r[column] == f"{column}{r.doc_id}" for r in result.collect() for column in clashing), name
         docs = result
     assert sorted(r.doc_id for r in docs.collect()) == list(range(30))
     assert {r.round_trip for r in corpus_pipeline.run(spark, folder).collect()} == {True}
