@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.frames import computed_once
 from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens
 from orderlens.llm.tables import bounded_batches, read_table, written
 
@@ -31,17 +32,22 @@ def _chosen(docs: DataFrame, judge: Callable[..., DataFrame], keep: Column) -> D
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
-    measured = quality_rules.with_ledger(docs)
-    return measured.filter(quality_rules.kept()).select(docs.columns)
+    """Documents that pass every quality rule.
+
+    Null and empty texts fail. Repeated rows share their fate, and every column stays as it is.
+    """
+    measured = quality_rules.with_ledger(docs.select(F.struct("*").alias("row"), "text"))
+    return measured.filter(quality_rules.kept()).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without shared lines; only those without a word of their own go."""
+    """Documents without shared lines; only those without a word of their own go.
+
+    ``n_chars`` follows the text; all other columns stay as they are.
+    """
     cleaned = line_dedup.with_cleaned(docs).filter(F.col("cleaned").rlike(r"\S"))
     changed = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
-    return cleaned.select(*(changed[name].alias(name) if name in changed else F.col(name)
-                            for name in docs.columns))
+    return cleaned.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,15 +60,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents drawn so that no single source dominates."""
+    """Documents drawn so that no single source dominates.
+
+    A null source or language is a group of its own. Repeated rows share their fate, and
+    every column stays as it is.
+    """
     return _chosen(docs, mixing.mix_documents, F.col("chosen")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again.
+
+    Null texts count as empty and have no ids. Repeated rows give repeated results; columns
+    other than id, language and source are left out.
+    """
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
     ids = tokens.token_ids(F.col("text"), path)
-    encoded = docs.select("doc_id", "lang", "source", "text", ids.alias("ids"))
+    encoded = computed_once(docs.select("doc_id", "lang", "source", "text", ids.alias("ids")),
+                            ["doc_id", "lang", "source", "text"], ["ids"])  # else decoding would encode again
     same = tokens.decoded_text(F.col("ids"), path) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
                           same.alias("round_trip"))
