@@ -13,7 +13,6 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.frames import computed_once
 from orderlens.llm import bpe
 
 CHUNK = 1 << 16
@@ -83,32 +82,43 @@ def _decoder(path: str) -> StreamDecoder:
     return StreamDecoder(_encoder(path).transducer.rules.text)
 
 
-def token_ids(text: Column, path: str) -> Column:
-    """The token ids of each text by the rank file at ``path``; null counts as empty."""
+def _ids(texts: pa.Array, path: str) -> pa.Array:
+    encode_text, parts, ends = _encoder(path).encode, [], [0]
+    for text in texts:
+        ids = encode_text(text.as_py() or "")
+        parts.append(np.frombuffer(ids, np.int32))
+        ends.append(ends[-1] + len(ids))
+    values = np.concatenate(parts) if parts else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encode_text, parts, ends = _encoder(path).encode, [], [0]
-        for text in texts:
-            ids = encode_text(text.as_py() or "")
-            parts.append(np.frombuffer(ids, np.int32))
-            ends.append(ends[-1] + len(ids))
-        values = np.concatenate(parts) if parts else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+def _decoded(lists: pa.Array, path: str) -> pa.Array:
+    decode_ids = _decoder(path).decode
+    return pa.array([decode_ids(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in lists],
+                    pa.string())
 
-    return encode(text)
+
+def token_ids(text: Column, path: str) -> Column:
+    """The token ids of each text by the rank file at ``path``; null counts as empty."""
+    return F.arrow_udf(lambda texts: _ids(texts, path), "array<int>")(text)
 
 
 def decoded_text(ids: Column, path: str) -> Column:
     """The text that each list of token ids stands for; null gives an empty text."""
+    return F.arrow_udf(lambda lists: _decoded(lists, path), "string")(ids)
+
+
+def token_round_trip(text: Column, path: str) -> Column:
+    """``ids`` of each text, and ``decoded``, the text that they give back.
+
+    Both steps run in one Python worker, which holds the vocabulary once.
+    """
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        decode_ids = _decoder(path).decode
-        return pa.array([decode_ids(ids.values.to_numpy().tolist()) if ids.is_valid else ""
-                         for ids in lists], pa.string())
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, path)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, path)], ["ids", "decoded"])
 
-    return decode(ids)
+    return F.arrow_udf(round_trip, "ids array<int>, decoded string")(text)
 
 
 def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text"
@@ -118,9 +128,7 @@ def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str
     Null texts count as empty and have no ids. Repeated rows give repeated
     results; other columns are left out.
     """
-    encoded = docs.select(F.col(key), token_ids(F.col(text), path).alias("ids"))
-    encoded = computed_once(encoded, [key], ["ids"])  # else decoding would encode again
-    return encoded.withColumn("decoded", decoded_text(F.col("ids"), path))
+    return docs.select(F.col(key), F.inline(F.array(token_round_trip(F.col(text), path))))
 
 
 class ChunkMap(NamedTuple):

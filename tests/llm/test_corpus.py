@@ -44,7 +44,9 @@ def test_tokens_equal_the_libraries_and_decode_to_the_text(spark):
         assert row.ids == own.encode_ordinary(text) and row.decoded == text
 
     plan = tokens.encode_documents(docs, path)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1  # decoding takes the ids that are there
+    assert plan.count("ArrowEvalPython") == plan.count("round_trip(") == 1
+    assert [r.text for r in docs.select(tokens.decoded_text(tokens.token_ids(F.col("text"), path), path).alias("text"))
+            .collect()] == [text or "" for text in texts]
 
     path = tokens.vocabulary_path("byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
