@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.frames import computed_once
 from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens
 from orderlens.llm.tables import bounded_batches, read_table, written
 
@@ -75,12 +74,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     other than id, language and source are left out.
     """
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    ids = tokens.token_ids(F.col("text"), path)
-    encoded = computed_once(docs.select("doc_id", "lang", "source", "text", ids.alias("ids")),
-                            ["doc_id", "lang", "source", "text"], ["ids"])  # else decoding would encode again
-    same = tokens.decoded_text(F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          same.alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", "text",
+                          F.inline(F.array(tokens.token_round_trip(F.col("text"), path))))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
