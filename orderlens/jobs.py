@@ -223,6 +223,17 @@ def bottleneck_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.bottleneck_periods(kp.category_monthly_kpis(_lines(spark, tables_dir)))
 
 
+def late_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a category's late rate moved to a new level, and the levels."""
+    return changes.late_rate_shifts(kp.category_monthly_kpis(_lines(spark, tables_dir)))
+
+
+def bottleneck_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each bottleneck would stand without any one of its products or shipping modes."""
+    return drivers.bottleneck_drivers(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("product_name", "shipping_mode")))
+
+
 def late_rate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's change in the late rate, by what got later and what took a larger share."""
     return drivers.late_rate_drivers(

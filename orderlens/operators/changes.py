@@ -1,7 +1,12 @@
-"""How bottlenecks change: from month to month, and through uploaded corrections."""
+"""How figures change: bottlenecks and levels from month to month, and through uploaded corrections."""
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +14,12 @@ from orderlens.config import DEFAULT_THRESHOLDS, Thresholds
 from orderlens.operators import kpis as kp
 from orderlens.operators.bottlenecks import is_bottleneck
 
+# The function that runs per category travels to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SHIFT_COST = 3.0  # a new level must explain this much per log month, in units of the noise
+TIE = 1e-9
+
 
 def bottleneck_periods(monthly: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Unbroken runs of months in which a category's rate was above its threshold.
@@ -31,6 +42,64 @@ def bottleneck_periods(monthly: DataFrame, thresholds: Thresholds = DEFAULT_THRE
             .drop("run"))
 
 
+def level_starts(values: np.ndarray) -> list[int]:
+    """Where a series moves to a new level: the first place of every stretch, 0 included.
+
+    The stretches have the least squared distance from their means, in units of
+    the noise between neighbours, plus ``SHIFT_COST`` times log length for every
+    break. Of equally good cuts, the one with the fewest and earliest breaks counts.
+    """
+    n = len(values)
+    noise = np.mean(np.diff(values) ** 2) / 2 if n > 1 else 0.0
+    if not noise:
+        return [0]
+    # cost[i, j]: squared distance of values i to j - 1 from their mean; no stretch is empty.
+    cost = np.full((n + 1, n + 1), np.inf)
+    means, squares, lengths = np.zeros(n), np.zeros(n), np.zeros(n)
+    for end, value in enumerate(values, 1):
+        lengths[:end] += 1
+        gap = value - means[:end]
+        means[:end] += gap / lengths[:end]
+        squares[:end] += gap * (value - means[:end])
+        cost[:end, end] = squares[:end] / noise
+    # rest[b][i]: the least cost of all values from i on, with b breaks among them.
+    price = SHIFT_COST * np.log(n)
+    rest, totals = [cost[:, n]], [cost[0, n]]
+    while len(rest) < n and price * len(rest) <= min(totals) + TIE:
+        rest.append((cost + rest[-1]).min(axis=1))
+        totals.append(rest[-1][0] + price * (len(rest) - 1))
+    most = min(totals) + TIE
+    breaks = next(count for count, total in enumerate(totals) if total <= most)
+    starts, left = [0], most - price * breaks
+    for later in reversed(rest[:breaks]):
+        options = cost[starts[-1]] + later
+        place = int(np.argmax(options <= max(left, options.min())))
+        left -= cost[starts[-1], place]
+        starts.append(place)
+    return starts
+
+
+def late_rate_shifts(monthly: DataFrame) -> DataFrame:
+    """The stretches of months over which each category's late rate kept its level.
+
+    ``monthly`` holds the KPIs per category and month; months without a rate are
+    skipped. ``change`` is the step from the level before, null for the first.
+    """
+    def stretches(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("month")
+        starts = level_starts(series["late_delivery_rate"].to_numpy())
+        number = np.searchsorted(starts, np.arange(len(series)), side="right")
+        levels = series.groupby(number).agg(
+            category=("category", "first"), first_month=("month", "first"), last_month=("month", "last"),
+            months=("month", "size"), mean_rate=("late_delivery_rate", "mean"))
+        return levels.assign(change=levels["mean_rate"].diff())
+
+    rated = monthly.where(F.col("late_delivery_rate").isNotNull())
+    return (rated.select("category", "month", "late_delivery_rate").groupBy("category")
+            .applyInPandas(stretches, "category string, first_month string, last_month string, "
+                                      "months bigint, mean_rate double, change double"))
+
+
 def upload_impact(before: DataFrame, after: DataFrame,
                   thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each category's threshold measures and bottleneck flag in two versions of the lines.

@@ -1,16 +1,61 @@
-"""What is behind a figure: parts of a month's change in lateness, and typical line amounts."""
+"""What is behind a figure: a bottleneck's products and modes, a month's change in lateness, typical amounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import month_key, month_label
+from orderlens.config import CANCELED, DEFAULT_THRESHOLDS, SUSPECTED_FRAUD, Thresholds
+from orderlens.functions.columns import is_status, line_revenue_loss, month_key, month_label
+from orderlens.operators.bottlenecks import BOTTLENECKS_SQL, is_bottleneck
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 SUMMARY_SIZE = 1000  # ranks read from a summary are off by about 0.3 %
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 WHOLE = "all"
+DIMENSIONS = ("product_name", "shipping_mode")
+
+
+def bottleneck_drivers(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """How each flagged category would stand without any one of its products or shipping modes.
+
+    Nulls are values like any other. A category that has no other lines would
+    have null rates, no loss and no flag.
+    """
+    sums = {"lines": F.count(F.lit(1)), "rated": F.count("late_risk"), "late": F.sum("late_risk"),
+            "canceled": F.count_if(is_status(CANCELED)), "frauds": F.count_if(is_status(SUSPECTED_FRAUD)),
+            "loss": F.sum(line_revenue_loss())}
+    cells = (lines.where(F.col("category").isNotNull()).groupBy("category", *DIMENSIONS)
+             .agg(*[total.alias(name) for name, total in sums.items()]))
+    sides = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in DIMENSIONS])
+    values = (cells.select("category", *sums, F.inline(sides)).groupBy("category", "dimension", "value")
+              .agg(*[F.sum(name).alias(name) for name in sums]))
+    everything = Window.partitionBy("category", "dimension")
+    # What the others add up to: the values before and those behind. Taking one value
+    # off the whole would leave rounding errors beside a very large sale.
+    ahead = [everything.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+             for order in (F.asc_nulls_first("value"), F.desc_nulls_last("value"))]
+
+    def whole(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(everything), F.lit(0))
+
+    def others(name: str) -> Column:
+        return sum(F.coalesce(F.sum(name).over(side), F.lit(0)) for side in ahead)
+
+    def measures(total: Callable[[str], Column]) -> dict[str, Column]:
+        return {"late_delivery_rate": F.try_divide(total("late"), total("rated")) * 100.0,
+                "cancellation_rate": F.try_divide(total("canceled"), total("lines")) * 100.0,
+                "fraud_rate": F.try_divide(total("frauds"), total("lines")) * 100.0,
+                "revenue_loss": total("loss").cast("double")}
+
+    rest = F.struct(*[value.alias(name) for name, value in measures(others).items()]).alias("rest")
+    flagged = values.select("*", rest).withColumns(measures(whole)).where(is_bottleneck(thresholds))
+    return flagged.select("category", "dimension", "value", "lines", "rest.*").select(
+        "category", "dimension", "value", "lines", F.col("late_delivery_rate").alias("late_rate_without"),
+        F.col("cancellation_rate").alias("cancel_rate_without"), F.col("fraud_rate").alias("fraud_rate_without"),
+        F.col("revenue_loss").alias("loss_without"), is_bottleneck(thresholds).alias("flagged_without"))
 
 
 def late_rate_drivers(lines: DataFrame) -> DataFrame:
@@ -78,6 +123,27 @@ def value_quantiles(summaries: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for tests, over a view named ``order_lines``.
+BOTTLENECK_DRIVERS_SQL = f"""WITH {_LINES},
+l AS (
+  SELECT category, 'product_name' AS dimension, product_name AS value, order_status, late_risk, sales FROM lines
+  UNION ALL SELECT category, 'shipping_mode', shipping_mode, order_status, late_risk, sales FROM lines),
+v AS (
+  SELECT category, dimension, value, count(*)::BIGINT AS lines FROM l
+  WHERE category IN (SELECT category FROM ({BOTTLENECKS_SQL}) b) GROUP BY ALL),
+w AS (
+  SELECT v.category, v.dimension, v.value, v.lines, 100 * avg(late_risk) AS late_rate_without,
+         count(CASE WHEN order_status = 'CANCELED' THEN 1 END) * 100 / nullif(count(l.category), 0)
+           AS cancel_rate_without,
+         count(CASE WHEN order_status = 'SUSPECTED_FRAUD' THEN 1 END) * 100 / nullif(count(l.category), 0)
+           AS fraud_rate_without,
+         coalesce(sum(late_risk * sales), 0) AS loss_without
+  FROM v LEFT JOIN l ON l.category = v.category AND l.dimension = v.dimension
+    AND l.value IS DISTINCT FROM v.value
+  GROUP BY v.category, v.dimension, v.value, v.lines)
+SELECT *, coalesce(late_rate_without > 15, false) OR coalesce(cancel_rate_without > 5, false)
+  OR coalesce(fraud_rate_without > 2, false) OR loss_without > 5000 AS flagged_without
+FROM w"""
+
 LATE_RATE_DRIVERS_SQL = f"""WITH {_LINES},
 l AS (SELECT date_trunc('month', order_ts)::DATE AS m, category, shipping_mode, late_risk
       FROM lines WHERE order_ts IS NOT NULL AND late_risk IS NOT NULL),

@@ -108,7 +108,7 @@ lines AS (
            THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END,
       CASE WHEN regexp_full_match(order_date, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}')
            THEN try_strptime(order_date, '%Y-%m-%d') END) AS order_ts,
-    order_date, received_at, days_real, shipping_mode
+    order_date, received_at, days_real, shipping_mode, product_name
   FROM order_lines
 )"""
 
