@@ -24,9 +24,28 @@ from orderlens.llm.tables import written
 LEAST_COSINE = 0.6
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|notice|copyright)(?:[.-].*)?$"
 
-# Reserved rights often stand beside a notice that grants a licence, which then counts.
 RESERVED = "Proprietary"
 
+# What counts only if no other notice is found: reserved rights often stand beside a notice
+# that grants a licence, and the three-clause BSD licence holds all of the two-clause one.
+YIELDING = (RESERVED, "BSD-2-Clause")
+
+GNU = {
+    "GPL-2.0": ("program", "General", "2"),
+    "GPL-3.0": ("program", "General", "3"),
+    "LGPL-2.1": ("library", "Lesser General", "2.1"),
+    "LGPL-3.0": ("library", "Lesser General", "3"),
+    "AGPL-3.0": ("program", "Affero General", "3"),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # Usual notices by SPDX identifier, short and long forms.
 TEMPLATES = {
     "Apache-2.0": (
@@ -37,23 +56,41 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files."),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or any later version."),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-        "International License."),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies."),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/."),
+    "BSD-2-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met.",),
     "BSD-3-Clause": (
         "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met."),
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission."),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work."),
     RESERVED: ("All rights reserved.",),
+} | {
+    name: (
+        f"This work is licensed under the GNU {kind} Public License, version {version}.",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of "
+        f"the GNU {kind} Public License as published by the Free Software Foundation, either version "
+        f"{version} of the License, or (at your option) any later version.")
+    for name, (work, kind, version) in GNU.items()
+} | {
+    f"CC-{code}-4.0": (
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {terms} 4.0 International License.")
+    for code, terms in CREATIVE_COMMONS.items()
 }
 
 WORD = re.compile(r"\w+")
@@ -91,6 +128,9 @@ class Matcher:
         return vector, math.sqrt(sum(value * value for value in vector.values()))
 
     def _cosine(self, words: list[str], template: dict[str, float], size: float) -> float:
+        # Numbers are versions: without them, it is another licence.
+        if any(word.isdigit() and word not in words for word in template):
+            return 0.0
         vector, length = self._vector(words)
         return sum(value * vector.get(word, 0.0) for word, value in template.items()) / (length * size)
 
@@ -118,10 +158,14 @@ class Matcher:
                         start = max(0, place - count + 1)
                         yield self._cosine(words[start:start + count], template, size), name
 
+    @staticmethod
+    def _yields(name: str) -> int:
+        return len(YIELDING) - YIELDING.index(name) if name in YIELDING else 0
+
     def best(self, text: str | None) -> tuple[str, float] | None:
         """The template closest to any passage of the text, if it is close enough."""
         close = (match for match in self._matches(text or "") if match[0] >= LEAST_COSINE)
-        found = max(close, key=lambda match: (match[1] != RESERVED, *match), default=None)
+        found = max(close, key=lambda match: (-self._yields(match[1]), *match), default=None)
         return found and (found[1], found[0])
 
 

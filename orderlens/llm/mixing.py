@@ -2,8 +2,7 @@
 
 Token weights are raked (iterative proportional fitting): the cells of source,
 language and topic are scaled to meet the targets of one attribute after the
-other until all hold. The weights share out a budget of tokens. A cell that has
-more than its part is thinned to it; one that has less is taken whole.
+other until all hold, and no cell gives more tokens than it has.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ TOPIC_TERMS = {
 # groups, 1 keeps the shares as they are.
 TEMPERS = {"source": 0.7, "lang": 1.0, "topic": 1.0}
 
+# Smaller groups keep their share, or one of them would thin out all others.
+LEAST_SHARE = 0.01
+
 
 def topic_of(text: Column, terms: Mapping[str, tuple[str, ...]] = TOPIC_TERMS) -> Column:
     """The first topic of which a term stands in the text as whole words, else ``general``."""
@@ -38,72 +40,66 @@ def topic_of(text: Column, terms: Mapping[str, tuple[str, ...]] = TOPIC_TERMS) -
     return found
 
 
-def _targets(cells: DataFrame, attribute: str, given: Mapping[str, float] | float) -> DataFrame:
-    """Target share by value of an attribute: as given, or the tempered present shares."""
-    present = cells.groupBy(attribute).agg(F.sum("tokens").alias("now"))
+def _targets(cells: DataFrame, attribute: str, given: Mapping[str, float] | float, least_share: float) -> DataFrame:
+    """Tokens (``now``) and target ``share`` of every value of an attribute."""
+    present = cells.groupBy(attribute).agg(F.sum("tokens").cast("double").alias("now"))
     if isinstance(given, Mapping):
-        entries = [item for value, share in given.items() for item in (F.lit(value), F.lit(share))]
-        wanted = F.coalesce(F.create_map(*entries)[F.col(attribute)], F.lit(0.0))
-    else:
-        wanted = F.pow("now", F.lit(float(given)))
-    present = present.withColumn("wanted", wanted.cast("double"))
-    total = present.agg(F.sum("wanted")).first()[0] or 1.0
-    return present.select(attribute, (F.col("wanted") / total).alias("share"))
+        entries = [item for value, share in given.items() for item in (F.lit(value), F.lit(float(share)))]
+        wanted = F.coalesce(F.create_map(*entries)[F.col(attribute)], F.lit(0.0)) if entries else F.lit(0.0)
+        total = present.agg(F.sum(wanted)).first()[0] or 1.0
+        return present.withColumn("share", wanted / total)
+    tokens = present.agg(F.sum("now")).first()[0] or 1.0
+    large, tempered = F.col("now") >= least_share * tokens, F.pow("now", F.lit(float(given)))
+    free, power = present.filter(large).agg(F.sum("now"), F.sum(tempered)).first()
+    return present.withColumn("share", F.when(large, tempered / (power or 1.0) * (free or 0.0))
+                              .otherwise(F.col("now")) / tokens)
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = TEMPERS,
-         tolerance: float = 0.001, rounds: int = 30) -> DataFrame:
-    """``cells`` with ``weight``: token shares that meet the targets of every attribute.
+         take: float = 1.0, least_share: float = LEAST_SHARE, tolerance: float = 0.001,
+         rounds: int = 30) -> DataFrame:
+    """``cells`` with ``part``: how many of their tokens to take, so that every target holds.
 
     ``targets`` holds for each attribute either shares by value (others get 0)
-    or a power for the present shares. Cells without tokens get no weight. The
-    rounds end when no share is off by more than ``tolerance`` of its target.
+    or a power for the present shares; with a power, values of less than
+    ``least_share`` of all tokens keep their present share. ``take`` is a part of
+    the most tokens that the scarcest value allows. No cell gives more than it
+    has; what it lacks comes from others of the same value. If these have no
+    more to give, shares only come close to their targets, and a smaller
+    ``take`` leaves room to meet them. The rounds end when no share is off by
+    more than ``tolerance`` of its target, or gets any closer.
     """
-    shares = {attribute: written(_targets(cells, attribute, given), "target-shares")
+    wanted = {attribute: written(_targets(cells, attribute, given, least_share), "target-shares")
               for attribute, given in targets.items()}
-    weights = cells.withColumn("weight", F.col("tokens").cast("double"))
+    most = [share.filter("share > 0").agg(F.min(F.col("now") / F.col("share"))).first()[0] for share in wanted.values()]
+    budget = take * min((tokens or 0.0 for tokens in most), default=0.0)
+    parts, last = cells.withColumn("part", F.col("tokens").cast("double")), float("inf")
     for _ in range(rounds):
-        for attribute, share in shares.items():
-            sums = (weights.groupBy(attribute).agg(F.sum("weight").alias("now"))
-                    .join(share, attribute)
-                    .select(attribute, F.when(F.col("now") > 0, F.col("share") / F.col("now"))
-                            .otherwise(0.0).alias("factor")))
-            weights = (weights.join(sums, attribute)
-                       .withColumn("weight", F.col("weight") * F.col("factor"))
-                       .withColumn(f"{attribute}_factor", F.col("factor")).drop("factor"))
-        weights = written(weights, "raked-cells")
-        # Once the first attribute's factors are all 1, the others changed nothing since.
-        first = next(iter(shares))
-        off = F.when(F.col("weight") > 0, F.abs(F.col(f"{first}_factor") - 1))
-        worst = weights.agg(F.max(off)).first()[0]
-        weights = weights.drop(*(f"{attribute}_factor" for attribute in shares))
-        if worst is None or worst <= tolerance:
+        off = F.lit(0.0)
+        for attribute, share in wanted.items():
+            factors = (parts.groupBy(attribute).agg(F.sum("part").alias("taken")).join(share, attribute)
+                       .select(attribute, F.when(F.col("taken") > 0, F.col("share") * budget / F.col("taken"))
+                               .otherwise(0.0).alias(f"{attribute}_factor")))
+            factor = F.col(f"{attribute}_factor")
+            parts = parts.join(factors, attribute).withColumn("part", F.least(F.col("part") * factor, F.col("tokens")))
+            off = F.greatest(off, F.abs(factor - 1))
+        parts = written(parts.select(*cells.columns, "part", off.alias("off")), "raked-cells")
+        worst = parts.filter("part > 0").agg(F.max("off")).first()[0] or 0.0
+        parts = parts.drop("off")
+        if worst <= tolerance or worst > 0.95 * last:
             break
-    return weights
-
-
-def _token_budget(raked: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> float:
-    """Tokens per unit of weight: all there are, or what the scarcest group with a given share allows."""
-    weighed = raked.filter("weight > 0")
-    ratio = F.sum("tokens") / F.sum("weight")
-    budget = weighed.agg(ratio).first()[0] or 0.0
-    for attribute, given in targets.items():
-        if isinstance(given, Mapping):
-            groups = weighed.groupBy(attribute).agg(ratio.alias("most"))
-            budget = min(budget, groups.agg(F.min("most")).first()[0] or 0.0)
-    return budget
+        last = worst
+    return parts
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = TEMPERS,
-                  seed: int = 42, key: str = "doc_id", text: str = "text",
+                  take: float = 1.0, seed: int = 42, key: str = "doc_id", text: str = "text",
                   topic: Column | None = None) -> DataFrame:
     """One row per input row: key, attributes, ``tokens``, ``probability`` and ``chosen``.
 
-    ``tokens`` are words. The target shares are parts of a budget: all tokens,
-    or, where shares by value are given, as many as the scarcest of these values
-    allows. Documents of a cell with more tokens than its part are drawn with
-    the probability part / tokens. A cell with fewer is taken whole, and others
-    don't make up for what it lacks, so a small cell never thins out the rest.
+    ``tokens`` are words. ``rake`` says how many tokens of every cell of source,
+    language and topic to take, and each document of a cell is drawn with the
+    same probability.
     The draw is a hash of seed, key and text: repeated rows share their fate,
     and nothing depends on partitions. Null attributes form the group
     ``unknown``. Null and empty texts have no tokens and are chosen, as they
@@ -121,9 +117,7 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | f
                    "document-attributes")
     cells = written(rows.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
                     .filter(F.col("tokens") > 0), "token-cells")
-    raked = rake(cells, targets)
-    part = F.col("weight") * _token_budget(raked, targets)
-    chances = raked.select(*ATTRIBUTES, F.least(part / F.col("tokens"), F.lit(1.0)).alias("chance"))
+    chances = rake(cells, targets, take).select(*ATTRIBUTES, (F.col("part") / F.col("tokens")).alias("chance"))
     chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
     return (rows.join(chances, list(ATTRIBUTES), "left")
             .select(F.col("doc").alias(key), *ATTRIBUTES, "tokens", chance.alias("probability"),

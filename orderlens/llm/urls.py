@@ -21,12 +21,21 @@ class Rule(NamedTuple):
     path: str
 
 
-# One strict term is enough to block a URL; soft terms must come together.
-STRICT_TERMS = ("porn", "xxx", "casino", "viagra", "escort", "warez", "phishing", "malware",
-                "cheap-pills", "spam-farm")
-SOFT_TERMS = ("adult", "bet", "bets", "free", "win", "cheap", "pills", "poker", "loan", "loans",
-              "crack", "torrent", "nude", "sexy", "bonus", "jackpot", "spam", "ads", "track",
-              "click")
+# One strict term is enough to block a URL: adult content, gambling, prescription drugs,
+# pirated software, fraud. Soft terms also have harmless uses, so several must come together.
+STRICT_TERMS = (
+    "porn", "porno", "pornstar", "xxx", "hentai", "milf", "camgirls", "escort", "escorts", "hookup",
+    "casino", "casinos", "sportsbook", "blackjack", "baccarat", "roulette", "slots",
+    "viagra", "cialis", "levitra", "tramadol", "xanax", "oxycontin",
+    "warez", "keygen", "serialz", "nulled",
+    "phishing", "malware", "spam", "botnet", "carding")
+SOFT_TERMS = (
+    "adult", "sex", "sexy", "nude", "nudes", "erotic", "fetish", "webcam", "cam", "cams", "dating", "girls", "hot",
+    "bet", "bets", "betting", "poker", "bingo", "lottery", "jackpot", "bonus", "win", "winner", "prize",
+    "pills", "pharmacy", "prescription", "steroids", "diet",
+    "crack", "cracked", "torrent", "torrents", "serial",
+    "cheap", "free", "discount", "replica", "loan", "loans", "payday", "credit", "forex", "crypto",
+    "ads", "click", "clicks", "track", "tracker", "popup", "download")
 SOFT_LIMIT = 2
 
 

@@ -224,7 +224,7 @@ def test_top_k_counts_repeated_rows_once(spark):
 def test_url_rules_and_terms(spark):
     rules = [urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/")]
     rows = {"http://A.Example.com/en/x?q": "block", "https://notexample.com/en/": "allow",
-            "http://casino.org/": "block", "http://casinos.org/": "allow",
+            "http://casino.org/": "block", "http://occasino.org/": "allow",
             "http://free.org/bets": "block", "http://free.org/free": "allow", "nothing": "allow",
             None: "allow", "http://b.com?casino": "block"}
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
@@ -258,6 +258,46 @@ def test_licenses_are_found_inside_lines_and_across_them(spark):
                      4: ("Proprietary", "b/LICENSE"), 5: ("Proprietary", "b/")}
 
 
+def test_every_licence_wins_over_its_relatives(spark):
+    rows = [(f"{name}/{n}", f"{words(n, 30)}\n{words(n, 9)} {notice} {words(n + 9, 30)}")
+            for name, notices in licenses.TEMPLATES.items() for n, notice in enumerate(notices)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string"), key="path").collect()
+    assert len(found) == len(rows) and [r for r in found if r.license != r[0].split("/")[0]] == []
+
+
+def test_other_versions_and_added_clauses_of_a_licence(spark):
+    two, three = licenses.TEMPLATES["BSD-2-Clause"][0], licenses.TEMPLATES["BSD-3-Clause"][1]
+    texts = {"Licensed under CC BY-SA 2.5.": None, f"{two} {three.replace('the copyright holder', 'Some Company')}":
+             "BSD-3-Clause", f"All rights reserved. {two}": "BSD-2-Clause"}
+    files = spark.createDataFrame(list(texts.items()), "text string, path string").withColumn("path", F.lit(None).cast("string"))
+    found = licenses.scan_licenses(files.withColumn("file_id", F.col("text"))).collect()
+    assert {r.file_id: r.license for r in found} == texts
+
+
+@pytest.mark.parametrize("hot, take", [((9000, 6000), 1.0), ((4000, 11000), 0.7)])
+def test_mix_meets_its_targets_beside_a_hot_source(spark, hot, take):
+    # A third of all words are in one source. If its mix of languages is its own, others need room to make up for it.
+    cells = [(f"s{n}", lang, "general", (1000 + 37 * n) * part // 5) for n in range(19)
+             for lang, part in (("en", 3), ("de", 2))]
+    cells += [("hot", "en", "general", hot[0]), ("hot", "de", "general", hot[1]), ("tiny", "de", "general", 3)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    parts = mixing.rake(table, take=take).collect()
+    total, everything = sum(r.part for r in parts), sum(r.tokens for r in parts)
+    assert all(0 < r.part <= r.tokens for r in parts) and total > 0.8 * take * everything
+
+    def shares(attribute, column):
+        sums = {}
+        for row in parts:
+            sums[row[attribute]] = sums.get(row[attribute], 0) + row[column]
+        return {value: part / sum(sums.values()) for value, part in sums.items()}
+
+    before = shares("source", "tokens")
+    tempered = {name: share ** 0.7 for name, share in before.items() if name != "tiny"}
+    wanted = {name: share / sum(tempered.values()) * (1 - before["tiny"]) for name, share in tempered.items()}
+    assert shares("source", "part") == pytest.approx(wanted | {"tiny": before["tiny"]}, rel=0.01)
+    assert shares("lang", "part") == pytest.approx(shares("lang", "tokens"), rel=0.01)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(n, words(n, 20), "big" if n % 4 else "small") for n in range(4000)] + [(None, None, None)]
     mixed = mixing.mix_documents(documents(spark, rows), {"source": {"big": 0.5, "small": 0.5}, "lang": 1.0,
