@@ -28,7 +28,7 @@ TOPIC_TERMS = {
 TEMPERS = {"source": 0.7, "lang": 1.0, "topic": 1.0}
 
 # Smaller groups keep their share, or one of them would thin out all others.
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.02
 
 
 def topic_of(text: Column, terms: Mapping[str, tuple[str, ...]] = TOPIC_TERMS) -> Column:

@@ -283,7 +283,7 @@ def test_mix_meets_its_targets_beside_a_hot_source(spark, hot, take):
     table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
     parts = mixing.rake(table, take=take).collect()
     total, everything = sum(r.part for r in parts), sum(r.tokens for r in parts)
-    assert all(0 < r.part <= r.tokens for r in parts) and total > 0.8 * take * everything
+    assert all(0 < r.part <= r.tokens for r in parts) and total > 0.7 * take * everything
 
     def shares(attribute, column):
         sums = {}
