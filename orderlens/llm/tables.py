@@ -11,9 +11,9 @@ from orderlens.session import checkpoint_root
 BATCH_BYTES = 32 << 20
 
 
-def bounded_batches(spark: SparkSession) -> None:
+def bounded_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     """Rows go to Python workers in batches of bounded size, however long their texts are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
