@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from orderlens.llm import line_dedup, mixing, near_dups, quality_rules, tokens
 from orderlens.llm.tables import bounded_batches, read_table, written
 
+# Stages share their Python workers, which hold on to what the largest batch needed.
+BATCH_BYTES = 4 << 20
+
 
 def _chosen(docs: DataFrame, judge: Callable[..., DataFrame], keep: Column) -> DataFrame:
     """The rows of ``docs`` that ``judge`` says to keep, as ``row`` with their ``mark``.
@@ -35,6 +38,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Null and empty texts fail. Repeated rows share their fate, and every column stays as it is.
     """
+    bounded_batches(spark, BATCH_BYTES)
     measured = quality_rules.with_ledger(docs.select(F.struct("*").alias("row"), "text"))
     return measured.filter(quality_rules.kept()).select("row.*")
 
@@ -54,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Different texts under one id, or without an id, are documents of their own.
     """
+    bounded_batches(spark, BATCH_BYTES)
     first = F.col("mark").eqNullSafe(F.col("class_id"))
     return _chosen(docs, near_dups.near_duplicates, first).dropDuplicates(["mark"]).select("row.*")
 
@@ -73,6 +78,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Null texts count as empty and have no ids. Repeated rows give repeated results; columns
     other than id, language and source are left out.
     """
+    bounded_batches(spark, BATCH_BYTES)
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
     encoded = docs.select("doc_id", "lang", "source", "text",
                           F.inline(F.array(tokens.token_round_trip(F.col("text"), path))))
@@ -93,6 +99,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages, one after the other, over the table ``documents``."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        bounded_batches(spark)
         docs = written(stage(spark, docs, tables_dir), f"pipeline-{name}")
     return docs
