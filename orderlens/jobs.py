@@ -262,6 +262,12 @@ def category_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         src.load_lines(spark, table(tables_dir, "order_lines"), keep=("days_real",)))
 
 
+def shipping_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the percentage of shipments that take longer than each number of days."""
+    return shipments.shipping_time_curve(
+        src.load_lines(spark, table(tables_dir, "order_lines"), keep=("days_real",)))
+
+
 def upgrade_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lateness and shipping days of First Class beside Standard Class, per category."""
     return shipments.upgrade_effect(

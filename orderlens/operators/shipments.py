@@ -6,13 +6,14 @@ landed columns ``days_real`` and ``shipping_mode``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.sources.orders import BOUND_LINES_CTE as _LINES
 
 # Order statuses after which nothing more happens to an order.
 FINAL_STATUSES = ("COMPLETE", "CLOSED", "CANCELED")
+DELIVERED_STATUSES = ("COMPLETE", "CLOSED")
 
 STANDARD = "Standard Class"
 UPGRADED = "First Class"
@@ -31,6 +32,28 @@ def category_delivery_delay(lines: DataFrame) -> DataFrame:
                  (F.avg((delay > 0).cast("double")) * F.lit(100.0)).alias("late_shipped_pct")))
 
 
+def shipping_time_curve(lines: DataFrame, delivered: tuple[str, ...] = DELIVERED_STATUSES) -> DataFrame:
+    """Per category and number of days, the percentage of shipments that take longer.
+
+    Shipments of orders in any other status than ``delivered`` are known to take longer
+    than their days so far, but not how much longer. Leaving them out would make shipping
+    look faster than it is, so they count as under way up to that day (a product-limit
+    estimate). Every landed line counts; those without category, status or days don't.
+    """
+    counted = lines.where(F.col("category").isNotNull() & F.col("order_status").isNotNull()
+                          & F.col("days_real").isNotNull())
+    arrived = F.col("order_status").isin(*delivered)
+    days = counted.groupBy("category", F.col("days_real").alias("days")).agg(
+        F.count_if(arrived).alias("arrived"), F.count_if(~arrived).alias("unfinished"))
+    # The windows run over one row per category and day, not over lines.
+    category = Window.partitionBy("category")
+    under_way = days.withColumn(
+        "under_way", F.sum(F.col("arrived") + F.col("unfinished")).over(category.orderBy(F.desc("days"))))
+    stay = 1 - F.col("arrived") / F.col("under_way")
+    return under_way.select("category", "days", "under_way", "arrived", "unfinished",
+                            (F.product(stay).over(category.orderBy("days")) * 100).alias("longer_pct"))
+
+
 def upgrade_effect(lines: DataFrame) -> DataFrame:
     """Per category, lateness and shipping days of First Class beside Standard Class lines.
 
@@ -82,6 +105,21 @@ SELECT category, count(delay)::BIGINT AS measured_lines, avg(delay) AS avg_delay
        count(CASE WHEN delay > 0 THEN 1 END) * 100.0 / nullif(count(delay), 0) AS late_shipped_pct
 FROM d GROUP BY category"""
 
+SHIPPING_TIME_CURVE_SQL = f"""WITH {_LINES}, d AS (
+  SELECT category, days_real AS days, order_status IN ('COMPLETE', 'CLOSED') AS done FROM lines
+  WHERE category IS NOT NULL AND order_status IS NOT NULL AND days_real IS NOT NULL),
+n AS (
+  SELECT a.category, a.days, a.arrived, a.unfinished, sum(b.arrived + b.unfinished)::BIGINT AS under_way
+  FROM (SELECT category, days, count(*) FILTER (done) AS arrived, count(*) FILTER (NOT done) AS unfinished
+        FROM d GROUP BY ALL) a
+  JOIN (SELECT category, days, count(*) FILTER (done) AS arrived, count(*) FILTER (NOT done) AS unfinished
+        FROM d GROUP BY ALL) b ON a.category = b.category AND b.days >= a.days
+  GROUP BY ALL)
+SELECT a.category, a.days, a.under_way, a.arrived, a.unfinished,
+       100 * product(1 - b.arrived / b.under_way) AS longer_pct
+FROM n a JOIN n b ON a.category = b.category AND b.days <= a.days
+GROUP BY ALL"""
+
 UPGRADE_EFFECT_SQL = f"""WITH {_LINES}, m AS (
   SELECT category,
     count(*) FILTER (shipping_mode = 'Standard Class')::BIGINT AS standard_lines,

@@ -13,6 +13,7 @@ from .conftest import tables
 
 CASES = {
     "category_delivery_delay": (jobs.category_delivery_delay, shipments.CATEGORY_DELIVERY_DELAY_SQL),
+    "shipping_time_curve": (jobs.shipping_time_curve, shipments.SHIPPING_TIME_CURVE_SQL),
     "upgrade_effect": (jobs.upgrade_effect, shipments.UPGRADE_EFFECT_SQL),
     "stuck_orders": (jobs.stuck_orders, shipments.STUCK_ORDERS_SQL),
     "bottleneck_periods": (jobs.bottleneck_periods, changes.BOTTLENECK_PERIODS_SQL),
@@ -55,6 +56,16 @@ def test_delay_and_upgrade_by_hand(lines):
     assert effect["Café"] == (0, 0, None, None, None, None, None)
 
 
+def test_shipping_time_counts_open_orders(spark):
+    rows = [("A", "COMPLETE", 2), ("A", "PENDING", 2), ("A", "COMPLETE", 3), ("A", "CLOSED", 5),
+            ("A", None, 1), ("A", "COMPLETE", None), (None, "COMPLETE", 1), ("B", "ON_HOLD", 4)]
+    lines = spark.createDataFrame(rows, "category string, order_status string, days_real int")
+    found = sorted(tuple(row) for row in shipments.shipping_time_curve(lines).collect())
+    assert found == [("A", 2, 4, 1, 1, 75.0), ("A", 3, 2, 1, 0, 37.5), ("A", 5, 1, 1, 0, 0.0),
+                     ("B", 4, 1, 0, 1, 100.0)]
+    assert shipments.shipping_time_curve(lines.limit(0)).collect() == []
+
+
 def test_stuck_orders_by_hand(lines):
     found = {r[0]: tuple(r[1:]) for r in shipments.stuck_orders(lines).collect()}
     assert found == {1: (["PENDING", "canceled"], 2, 10.0, dt.datetime(2022, 1, 4, 23), 87),
