@@ -1,6 +1,7 @@
 """Streams over lines that come in several batches, made up for the tests."""
 
 import datetime as dt
+import os
 
 from orderlens.functions import frames
 from orderlens.sources.orders import dedupe_order_lines
@@ -34,6 +35,15 @@ def test_alert_counts_a_late_batch_from_its_landing_time(spark, scratch_dir):
     assert [row.first_flagged_at.timestamp() - start for row in second] == [70 * 60]
 
 
+def test_alert_comes_within_the_first_hour_that_ends_in_a_breach(spark, scratch_dir):
+    # Tents are late at minute 70 only for a moment, and for good from minute 130 on.
+    tents = [line(n, n, sales=1.0) for n in range(5)] + [line(5, 70, late=1.0), line(6, 71), line(7, 130, late=1.0)]
+    calm = [line(n, n, category="Mats", sales=1.0) for n in range(10, 300, 60)]
+    [alerts] = run_batches(spark, scratch_dir, streams.bottleneck_alerts_stream, tents + calm)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp()
+    assert [(row.category, row.first_flagged_at.timestamp() - start) for row in alerts] == [("Tents", 70 * 60)]
+
+
 def test_streams_hold_no_lines_in_state(spark, scratch_dir):
     batches = [line(1, 1), line(2, 2)], [line(2, 2), line(3, 3)]
     jobs = {streams.category_kpis_stream: 1, streams.monthly_trend_stream: 1, streams.dedupe_lines_stream: 3}
@@ -48,6 +58,13 @@ def test_streams_hold_no_lines_in_state(spark, scratch_dir):
         assert not files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/checkpoint/state"))
 
 
+def test_status_mix_adds_up_over_batches_without_state(spark, scratch_dir):
+    [first], [second] = run_batches(spark, scratch_dir, streams.status_counts_stream,
+                                    [line(1, 1), line(2, 2)], [line(2, 2), line(3, 3)])
+    assert (first.line_count, second.line_count, second.share_pct) == (2, 4, 100.0)
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
 def test_online_policy_goes_on_from_stored_values(spark, scratch_dir):
     first, second = run_batches(spark, scratch_dir, streams.learn_policy_online,
                                 [line(n, n) for n in range(60)], [line(60, 60)])
