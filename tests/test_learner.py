@@ -169,6 +169,28 @@ def test_parallel_segments_equal_a_single_pass(spark, monkeypatch, scratch_dir,
     assert sorted(pol.learn_policy(lines, params).collect(), key=repr) == single
 
 
+def test_small_categories_of_a_long_run_stay_whole(spark, scratch_dir):
+    lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
+    params = PolicyParams(learning_rate=0.5, discount=0.5, sample_size=None)
+    steps = pol.steps_from_copies(pol.learner_copies(lines), params, all_steps=False)
+    rare = F.when(F.xxhash64("_id_a") % 50 == 0, "rare").otherwise("large")
+    steps = steps.withColumn("category", rare)
+    whole = sorted(pol.final_values(steps).collect(), key=repr)
+    assert sorted(pol.final_values_in_segments(steps, 8, scratch_dir).collect(), key=repr) == whole
+    ends = spark.read.parquet(f"{scratch_dir}/ends-0").groupBy("category").count().collect()
+    assert {row["category"]: row["count"] for row in ends} == {"large": 8, "rare": 1}
+    # No later round: only the first part of each segment is read again.
+    assert not os.path.exists(f"{scratch_dir}/ends-2") and not os.path.exists(f"{scratch_dir}/steps")
+
+
+def test_long_runs_are_cut_by_the_steps_of_a_category(spark, monkeypatch):
+    lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
+    params = PolicyParams(learning_rate=0.5, discount=0.5, sample_size=None)
+    single = sorted(pol.learn_policy(lines, params).collect(), key=repr)
+    monkeypatch.setattr(pol, "SEGMENT_STEPS", 1000)
+    assert sorted(pol.learn_policy(lines, params).collect(), key=repr) == single
+
+
 def test_learning_curves_match_rolling_mean_of_the_log(spark):
     lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
     curves = pol.learning_curves(lines).toPandas().sort_values("step").reset_index(drop=True)
