@@ -191,6 +191,14 @@ def test_long_runs_are_cut_by_the_steps_of_a_category(spark, monkeypatch):
     assert sorted(pol.learn_policy(lines, params).collect(), key=repr) == single
 
 
+def test_long_sweep_equals_a_single_pass(spark, monkeypatch):
+    lines = load_lines(spark, f"{tables('odd')}/order_lines.parquet")
+    runs = spark.read.parquet(f"{tables('odd')}/policy_runs.parquet").where("run_id in (1, 5, 14)")
+    single = sorted(pol.policy_sweep(lines, runs).collect(), key=repr)
+    monkeypatch.setattr(pol, "SEGMENT_STEPS", 100)
+    assert sorted(pol.policy_sweep(lines, runs).collect(), key=repr) == single
+
+
 def test_learning_curves_match_rolling_mean_of_the_log(spark):
     lines = load_lines(spark, f"{tables('sf0.01')}/order_lines.parquet")
     curves = pol.learning_curves(lines).toPandas().sort_values("step").reset_index(drop=True)
