@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.config import ACTIONS
 from orderlens.operators import policy as pol
@@ -42,3 +43,29 @@ def test_no_settings_give_no_rows(spark):
     lines = load_lines(spark, f"{tables('odd')}/order_lines.parquet")
     runs = spark.read.parquet(f"{tables('odd')}/policy_runs.parquet")
     assert pol.policy_greedy_value(lines, runs.limit(0)).collect() == []
+
+
+def test_long_runs_shuffle_packed_steps(spark, monkeypatch):
+    fraud, late = F.col("id") % 7 == 0, F.col("id") % 3 == 0
+    lines = spark.range(20_000).select(
+        F.col("id").alias("line_id"), F.col("id").alias("order_id"), F.concat(F.lit("c"), F.col("id") % 3).alias("category"),
+        F.when(fraud, "SUSPECTED_FRAUD").otherwise("COMPLETE").alias("order_status"),
+        F.when(late, "Late delivery").otherwise("Shipping on time").alias("delivery_status"))
+    runs = spark.createDataFrame(
+        [(1, 0.5, 0.5, 1.0, 0.05, 0.99, None, 42), (2, 0.7, 0.4, 0.5, 0.2, 0.9, None, 7),
+         (3, 0.1, 0.9, 1.0, 0.05, 0.99, 500, 3)],
+        "run_id long, learning_rate double, discount double, epsilon_start double, epsilon_min double, "
+        "epsilon_decay double, sample_size long, seed long")
+    single = sorted(pol.policy_greedy_value(lines, runs).collect(), key=repr)
+    shuffled = []
+
+    def spread(df, rows, *keys):
+        if "choices" in df.columns:
+            shuffled.append(df.count())
+        return df
+
+    monkeypatch.setattr(pol, "SEGMENT_STEPS", 4_000)
+    monkeypatch.setattr(pol, "spread", spread)
+    assert sorted(pol.policy_greedy_value(lines, runs).collect(), key=repr) == single
+    # All 40,500 steps in one shuffle of far fewer rows.
+    assert len(shuffled) == 1 and shuffled[0] < 4_000
